@@ -338,3 +338,83 @@ def graph_checks(g: Graph) -> DataFrame:
         row = df.select(F.lit(name).alias("check_name"), F.col("violations").cast("long"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def _person_before(a: str, b: str) -> F.Column:
+    """Person ``a`` sorts before ``b`` by last name, then name, in binary order."""
+    return (F.col(f"last_name{a}") < F.col(f"last_name{b}")) | (
+        (F.col(f"last_name{a}") == F.col(f"last_name{b}")) & (F.col(f"name{a}") < F.col(f"name{b}"))
+    )
+
+
+def coauthor_pairs(g: Graph) -> DataFrame:
+    """(name1, last_name1, name2, last_name2, shared) for every unordered co-author pair.
+
+    The self-join on ``doi`` yields the pairs of one publication's authors; keeping one
+    orientation halves them before the count.
+    """
+    a = g.is_author.select(F.col("name").alias("name1"), F.col("last_name").alias("last_name1"), "doi")
+    b = g.is_author.select(F.col("name").alias("name2"), F.col("last_name").alias("last_name2"), "doi")
+    return (
+        a.join(b, "doi")
+        .filter(_person_before("1", "2"))
+        .groupBy("name1", "last_name1", "name2", "last_name2")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+
+
+def coauthor_edges_both_ways(pairs: DataFrame) -> DataFrame:
+    """(name, last_name, co_name, co_last_name, shared): each pair seen from both sides."""
+    forward = pairs.select(
+        F.col("name1").alias("name"), F.col("last_name1").alias("last_name"),
+        F.col("name2").alias("co_name"), F.col("last_name2").alias("co_last_name"), "shared",
+    )
+    backward = pairs.select(
+        F.col("name2").alias("name"), F.col("last_name2").alias("last_name"),
+        F.col("name1").alias("co_name"), F.col("last_name1").alias("co_last_name"), "shared",
+    )
+    return forward.unionByName(backward)
+
+
+def top_coauthors_per_author(g: Graph, k: int = 3) -> DataFrame:
+    both = coauthor_edges_both_ways(coauthor_pairs(g))
+    top = _ranked(both, PERSON_KEY, [F.desc("shared"), "co_last_name", "co_name"], k)
+    return top.select(
+        "name", "last_name", F.col("rank").cast("int").alias("rank"), "co_name", "co_last_name", "shared"
+    )
+
+
+def author_profiles(g: Graph) -> DataFrame:
+    """Per person: publications, distinct co-authors, distinct categories, first and last year."""
+    pubs = publication_counts(g)
+    co = (
+        coauthor_edges_both_ways(coauthor_pairs(g))
+        .groupBy(*PERSON_KEY)
+        .agg(F.count(F.lit(1)).alias("coauthors"))
+    )
+    cats = (
+        g.is_author.join(g.is_in, "doi")
+        .select(*PERSON_KEY, "code")
+        .distinct()
+        .groupBy(*PERSON_KEY)
+        .agg(F.count(F.lit(1)).alias("categories"))
+    )
+    years = (
+        g.is_author.join(g.publications.select("doi", F.year("update_date").alias("year")), "doi")
+        .groupBy(*PERSON_KEY)
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    )
+    return (
+        g.persons.join(pubs, PERSON_KEY, "left")
+        .join(co, PERSON_KEY, "left")
+        .join(cats, PERSON_KEY, "left")
+        .join(years, PERSON_KEY, "left")
+        .select(
+            *PERSON_KEY,
+            F.coalesce("publications", F.lit(0)).cast("long").alias("publications"),
+            F.coalesce("coauthors", F.lit(0)).cast("long").alias("coauthors"),
+            F.coalesce("categories", F.lit(0)).cast("long").alias("categories"),
+            F.col("first_year").cast("int").alias("first_year"),
+            F.col("last_year").cast("int").alias("last_year"),
+        )
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pubgraph.operators import analytics, audit
 from pubgraph.operators.clean import authors_and_submitter, comment_counts, normalized_titles
-from pubgraph.operators.graph import Graph, clear_graph, persons_of
+from pubgraph.operators.graph import Graph
+from pubgraph.operators.graph import clear_graph as empty_tables
 from pubgraph.operators.loading import load_into_store, merge_into_store
 from pubgraph.operators.store import GraphStore
 from pubgraph.plans import inputs
@@ -165,11 +166,11 @@ def load_graph_by_chunks(spark: SparkSession, data_dir: str, n_records: int = 50
     return store.read_table("publications")
 
 
-def clear_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def clear_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the graph, then store an emptied version of all six tables; row counts."""
     store = GraphStore(spark, work_dir(spark, "graph"))
     graph = load_into_store(store, inputs.processed(spark, data_dir), inputs.categories(spark, data_dir))
-    store.write(clear_graph(graph))
+    store.write(empty_tables(graph))
     return store.row_counts()
 
 
@@ -254,6 +255,18 @@ def approx_frequent_last_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.frequent_last_names(stored_graph(spark, data_dir))
 
 
+def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.coauthor_pairs(stored_graph(spark, data_dir))
+
+
+def top_coauthors_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_coauthors_per_author(stored_graph(spark, data_dir))
+
+
+def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.author_profiles(stored_graph(spark, data_dir))
+
+
 # ---------------------------------------------------------------- record audits
 
 

@@ -25,4 +25,4 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete statement for job ``name``: shared definitions plus its SELECT."""
-    return _read("graph_ctes") + "\n" + _read(name)
+    return _read("graph_ctes").rstrip() + "\n" + _read(name).lstrip()

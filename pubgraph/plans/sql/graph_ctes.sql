@@ -1,6 +1,7 @@
 -- Reference definitions, in DuckDB SQL, of the category table, the processed records and
 -- the six graph tables, over the views paper_records, taxonomy_pages and author_lookups.
--- Each query file appends its own SELECT to this WITH list.
+-- Each query file appends its own SELECT to this WITH list; a file that starts with a
+-- comma first adds definitions of its own.
 WITH
 h4_chunks AS (
     SELECT p.page_id, p.fetched_at, u.i, u.chunk
@@ -130,4 +131,11 @@ submitted AS (
 matched_lookups AS (
     SELECT l.lookup_id, l.name, l.last_name
     FROM author_lookups l JOIN persons q ON q.name = l.name AND q.last_name = l.last_name
+),
+coauthor_pairs_all AS (
+    SELECT a.name AS name1, a.last_name AS last_name1, b.name AS name2, b.last_name AS last_name2,
+           count(DISTINCT a.doi) AS shared
+    FROM is_author a JOIN is_author b ON a.doi = b.doi
+         AND (a.last_name < b.last_name OR (a.last_name = b.last_name AND a.name < b.name))
+    GROUP BY a.name, a.last_name, b.name, b.last_name
 )

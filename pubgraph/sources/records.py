@@ -58,7 +58,7 @@ def rank_by_key(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
         df.repartitionByRange(n_parts, key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.shiftright(mid, 33))
-        .withColumn("_local", F.bitwise_and(mid, F.lit((1 << 33) - 1)))
+        .withColumn("_local", mid.bitwiseAND(F.lit((1 << 33) - 1)))
     )
     numbered = cut_lineage(numbered)
     offsets = (
