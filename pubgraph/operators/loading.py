@@ -21,7 +21,9 @@ from pubgraph.operators.graph import (
 from pubgraph.operators.store import GraphStore
 
 
-def _write_all(store: GraphStore, old: Graph | None, processed: DataFrame, categories: DataFrame, batch_id) -> Graph:
+def _write_all(
+    store: GraphStore, old: Graph | None, processed: DataFrame, categories: DataFrame, batch_id, summaries=None
+) -> Graph:
     version = store.next_version()
     cats = store.write_table(version, "categories", categories)
     pubs = store.write_table(
@@ -39,25 +41,36 @@ def _write_all(store: GraphStore, old: Graph | None, processed: DataFrame, categ
     if old is not None:
         submitted = old.submitted.unionByName(submitted).distinct()
     submitted = store.write_table(version, "submitted", submitted)
+    new = Graph(cats, pubs, persons, is_in, is_author, submitted)
+    for name, update in (summaries or {}).items():
+        store.write_table(version, name, update(store, old, new))
     store.commit(version, batch_id)
-    return Graph(cats, pubs, persons, is_in, is_author, submitted)
+    return new
 
 
-def load_into_store(store: GraphStore, processed: DataFrame, categories: DataFrame, batch_id: int | None = None) -> Graph:
+def load_into_store(
+    store: GraphStore, processed: DataFrame, categories: DataFrame, batch_id: int | None = None, summaries=None
+) -> Graph:
     """Replace the stored graph by the graph of ``processed`` (as if loaded into an empty store)."""
-    return _write_all(store, None, processed, categories.select("code", "name"), batch_id)
+    return _write_all(store, None, processed, categories.select("code", "name"), batch_id, summaries)
 
 
 def merge_into_store(
-    store: GraphStore, processed: DataFrame, categories: DataFrame | None = None, batch_id: int | None = None
+    store: GraphStore,
+    processed: DataFrame,
+    categories: DataFrame | None = None,
+    batch_id: int | None = None,
+    summaries=None,
 ) -> Graph:
     """Merge a batch that follows the stored records in load order; commit it atomically.
 
     With a ``batch_id`` already committed, nothing is written: a replayed batch changes
     nothing. A failure before the commit leaves the previous version in place.
+    ``summaries`` maps a table name to ``update(store, old_graph, new_graph)``; each such
+    table is written into the same version, so it commits together with the graph.
     """
     if batch_id is not None and store.has_batch(batch_id):
         return store.read()
     old = store.read()
     cats = old.categories if categories is None else upsert_category_table(old.categories, categories)
-    return _write_all(store, old, processed, cats, batch_id)
+    return _write_all(store, old, processed, cats, batch_id, summaries)

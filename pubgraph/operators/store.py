@@ -29,9 +29,17 @@ COMMIT_SCHEMA = T.StructType(
 
 
 class GraphStore:
+    """A stored graph with a single writer.
+
+    The commit log is read once, when first needed; later commits by this object keep
+    the known versions and batch ids up to date without re-reading the log.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version: int | None = None
+        self._batches: set[int] | None = None
 
     @property
     def commits_path(self) -> str:
@@ -46,16 +54,26 @@ class GraphStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _load_log(self) -> None:
+        if self._batches is None:
+            rows = self.commits().select("version", "batch_id").collect()
+            versions = [r["version"] for r in rows]
+            self._version = max(versions) if versions else None
+            self._batches = {r["batch_id"] for r in rows if r["batch_id"] is not None}
+
     def current_version(self) -> int | None:
-        row = self.commits().agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        self._load_log()
+        return self._version
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a graph produced by stream batch ``batch_id`` was already committed."""
-        return self.commits().filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+        self._load_log()
+        return batch_id in self._batches
 
     def read_table(self, table: str, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
+        if table not in GRAPH_TABLES:
+            return self.spark.read.parquet(self.table_path(version, table))
         if version is None:
             return self.spark.createDataFrame([], GRAPH_TABLES[table])
         return self.spark.read.schema(GRAPH_TABLES[table]).parquet(self.table_path(version, table))
@@ -70,11 +88,17 @@ class GraphStore:
         return (self.current_version() or 0) + 1
 
     def write_table(self, version: int, table: str, df: DataFrame) -> DataFrame:
-        """Write one table of an uncommitted version and return it read back from storage."""
-        columns = [f.name for f in GRAPH_TABLES[table].fields]
+        """Write one table of an uncommitted version and return it read back from storage.
+
+        Graph tables keep their declared columns; other tables (running summaries kept
+        next to the graph) are stored as they are.
+        """
         path = self.table_path(version, table)
-        df.select(*columns).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(GRAPH_TABLES[table]).parquet(path)
+        if table in GRAPH_TABLES:
+            df = df.select(*[f.name for f in GRAPH_TABLES[table].fields])
+        df.write.mode("overwrite").parquet(path)
+        schema = GRAPH_TABLES[table] if table in GRAPH_TABLES else df.schema
+        return self.spark.read.schema(schema).parquet(path)
 
     def commit(self, version: int, batch_id: int | None = None) -> None:
         """Make ``version`` the one readers see. Call only after all six tables are written."""
@@ -82,6 +106,10 @@ class GraphStore:
             [(version, batch_id, datetime.now(timezone.utc))], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._load_log()
+        self._version = version if self._version is None else max(self._version, version)
+        if batch_id is not None:
+            self._batches.add(batch_id)
 
     def write(self, graph: Graph, batch_id: int | None = None) -> int:
         """Store all six tables as a new version, then commit it. Returns the version."""

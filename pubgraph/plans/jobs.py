@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubgraph.operators import analytics, audit
+from pubgraph.operators import analytics, audit, learning, network, similarity
 from pubgraph.operators.clean import authors_and_submitter, comment_counts, normalized_titles
 from pubgraph.operators.graph import Graph
 from pubgraph.operators.graph import clear_graph as empty_tables
@@ -267,6 +267,74 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.author_profiles(stored_graph(spark, data_dir))
 
 
+# ---------------------------------------------------------------- co-author network
+
+
+def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.components_by_person(stored_graph(spark, data_dir))
+
+
+def author_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    net = network.coauthor_network(stored_graph(spark, data_dir))
+    return net.nodes.join(network.pagerank(net), "id").select("name", "last_name", "score")
+
+
+def coauthor_kcore(spark: SparkSession, data_dir: str) -> DataFrame:
+    net = network.coauthor_network(stored_graph(spark, data_dir))
+    cores = network.core_numbers(net)
+    return net.nodes.join(cores, "id").select("name", "last_name", F.col("core").cast("int").alias("core"))
+
+
+def coauthor_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    net = network.coauthor_network(stored_graph(spark, data_dir))
+    return net.nodes.join(network.triangle_counts(net), "id").select("name", "last_name", "triangles")
+
+
+def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.collaboration_distance(stored_graph(spark, data_dir), inputs.author_lookups(spark, data_dir))
+
+
+def category_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.category_communities(stored_graph(spark, data_dir))
+
+
+# ---------------------------------------------------------------- text models
+
+
+def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_titles(stored_graph(spark, data_dir).publications)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = stored_graph(spark, data_dir)
+    return cut_lineage(learning.publication_texts(g.publications, inputs.paper_records(spark, data_dir), g.categories))
+
+
+def primary_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted primary category of each held-out publication (odd first_seq)."""
+    return learning.predict_primary_category(_texts(spark, data_dir)).select("doi", "predicted_code")
+
+
+def primary_category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the classifier next to always predicting the commonest label."""
+    texts = _texts(spark, data_dir)
+    predicted = learning.predict_primary_category(texts)
+    common = (
+        texts.filter(F.col("first_seq") % 2 == 0).groupBy("label").count()
+        .orderBy(F.desc("count"), "label").limit(1).select(F.col("label").alias("common"))
+    )
+    return predicted.join(F.broadcast(common), how="left").agg(
+        F.avg((F.col("predicted_code") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg((F.col("common") == F.col("label")).cast("double")).alias("baseline"),
+        F.count(F.lit(1)).alias("test_publications"),
+    )
+
+
+def title_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic mixture (LDA over title and abstract words) of every publication."""
+    return learning.topic_mixtures(_texts(spark, data_dir))
+
+
 # ---------------------------------------------------------------- record audits
 
 

@@ -37,13 +37,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later plans start from it.
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
 
-    Iterative jobs call this every few rounds; the data survives the loss of an
-    executor because it lives in the shared folder, not on local disks.
+    Later plans start from the stored files, so lineage stays short, the data survives
+    the loss of an executor (it lives in the shared folder, not on local disks), and
+    size estimates come from the files rather than compounding over loop rounds.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
