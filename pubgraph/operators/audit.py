@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pubgraph.functions import has_doi
-from pubgraph.operators.clean import clean_columns
+from pubgraph.operators.clean import clean_columns, filter_has_doi
 from pubgraph.operators.graph import (
     admitted_publication_rows,
     author_rows,
@@ -58,7 +58,7 @@ def quarantine(raw: DataFrame, categories: DataFrame) -> DataFrame:
 
     Returns every raw column plus ``reason`` and ``attachable``.
     """
-    cleaned = clean_columns(raw.filter(has_doi("doi")))
+    cleaned = clean_columns(filter_has_doi(raw))
     flags = record_admission(cleaned, categories).select("seq", "admitted", "attachable")
     with_flags = raw.join(flags, "seq", "left")
     reason = (

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pubgraph.functions import (
     clean_report_number,
     extract_figure_count,
     extract_page_count,
-    has_doi,
     normalize_title,
     parse_authors,
     parse_update_date,
@@ -18,8 +18,12 @@ from pubgraph.functions import (
 
 
 def filter_has_doi(raw: DataFrame) -> DataFrame:
-    """Keep records whose DOI is non-null and non-empty."""
-    return raw.filter(has_doi("doi"))
+    """Keep records whose DOI is non-null and non-empty.
+
+    Written as a plain comparison so Catalyst derives ``IsNotNull(doi)`` and pushes it
+    into the scan.
+    """
+    return raw.filter(F.length("doi") > 0)
 
 
 def clean_columns(raw: DataFrame, *keep) -> DataFrame:

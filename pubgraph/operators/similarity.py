@@ -39,10 +39,10 @@ def minhash_signature(hashes: F.Column, k: int, seed: int = 17) -> F.Column:
     Each value is min over the set of (a * h + b) mod (2^31 - 1), computed in 64-bit
     integers without overflow because a, h, b are below 2^31.
     """
-    values = [
-        F.array_min(F.transform(hashes, lambda h, a=a, b=b: F.pmod(F.lit(a) * h + F.lit(b), F.lit(MASK31))))
-        for a, b in _coefficients(k, seed)
-    ]
+    def universal(a: int, b: int):
+        return lambda h: F.pmod(F.lit(a) * h + F.lit(b), F.lit(MASK31))
+
+    values = [F.array_min(F.transform(hashes, universal(a, b))) for a, b in _coefficients(k, seed)]
     return F.array(*values)
 
 
