@@ -15,9 +15,23 @@ def read_paper_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_RECORD).parquet(path)
 
 
-def read_publications(spark: SparkSession, path: str, schema=RAW_RECORD) -> DataFrame:
-    """Raw JSON Lines files. A line that is not JSON gives a row without a DOI."""
-    return spark.read.schema(schema).json(path)
+# Harvest files may spell two fields with hyphens; both spellings are read.
+HYPHENATED_FIELDS = {"report-no": "report_no", "journal-ref": "journal_ref"}
+
+
+def read_publications(spark: SparkSession, path: str) -> DataFrame:
+    """Raw JSON Lines files with the raw record columns.
+
+    ``report-no`` and ``journal-ref`` are accepted for ``report_no`` and ``journal_ref``.
+    A line that is not JSON gives a row without a DOI, which cleaning drops.
+    """
+    schema = RAW_RECORD
+    for hyphenated in HYPHENATED_FIELDS:
+        schema = schema.add(hyphenated, "string")
+    df = spark.read.schema(schema).json(path)
+    for hyphenated, plain in HYPHENATED_FIELDS.items():
+        df = df.withColumn(plain, F.coalesce(F.col(plain), F.col(f"`{hyphenated}`")))
+    return df.select(*[f.name for f in RAW_RECORD.fields])
 
 
 def write_processed(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -1,4 +1,4 @@
-"""The graph and the six reference questions on a hand-made taxonomy and nine records."""
+"""The graph and the six analytical questions on a hand-made taxonomy and nine records."""
 
 import pytest
 from pyspark.sql import functions as F

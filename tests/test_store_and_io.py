@@ -144,3 +144,16 @@ def test_graph_has_no_cartesian_product(spark, golden_inputs):
     for name, df in load_graph(processed, cats).tables().items():
         plan = physical_plan(df)
         assert "Cartesian" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_read_publications_accepts_hyphenated_fields(spark, scratch):
+    # Made-up harvest lines, one of them not JSON at all.
+    path = f"{scratch}/raw.json"
+    with open(path, "w") as out:
+        out.write('{"seq": 1, "doi": "10.1/a", "report-no": "R\\\\\'1", "journal-ref": "J"}\n')
+        out.write('{"seq": 2, "doi": "10.1/b", "report_no": "R2"}\n')
+        out.write("not json\n")
+    raw = record_io.read_publications(spark, path)
+    got = sorted((r.seq, r.report_no, r.journal_ref) for r in raw.filter("doi is not null").collect())
+    assert got == [(1, "R\\'1", "J"), (2, "R2", None)]
+    assert [r.report_number for r in clean_publications(raw).orderBy("seq").collect()] == ["R1", "R2"]
