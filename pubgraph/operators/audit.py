@@ -20,7 +20,7 @@ from pubgraph.operators.graph import (
     known_category_tokens,
     record_flags,
 )
-from pubgraph.operators.skew import join_unique_on_key
+from pubgraph.operators.skew import hot_keys, join_unique_on_key
 from pubgraph.session import broadcast_if_small, cut_lineage
 
 
@@ -233,7 +233,8 @@ def graph_growth_by_delivery(raw: DataFrame, processed: DataFrame, categories: D
     when records are loaded in order. Births are counted per delivery and summed in
     delivery order, which gives the size of the graph built from every earlier row.
     """
-    firsts = first_admitted_seq(processed, categories)
+    firsts = cut_lineage(first_admitted_seq(processed, categories))
+    hot = cut_lineage(hot_keys(processed.select("doi"), "doi"))
     pub_births = firsts.select(F.col("first_seq").alias("birth"), F.lit("publications").alias("t"))
     is_in_births = (
         known_category_tokens(processed, categories)
@@ -242,9 +243,7 @@ def graph_growth_by_delivery(raw: DataFrame, processed: DataFrame, categories: D
         .select("birth", F.lit("is_in").alias("t"))
     )
     attached = (
-        join_unique_on_key(
-            processed.select("seq", "doi", F.inline("authors")), firsts, "doi"
-        )
+        join_unique_on_key(processed.select("seq", "doi", F.inline("authors")), firsts, "doi", hot=hot)
         .filter(F.col("seq") >= F.col("first_seq"))
     )
     author_births = attached.groupBy("name", "last_name", "doi").agg(F.min("seq").alias("birth"))
@@ -255,6 +254,7 @@ def graph_growth_by_delivery(raw: DataFrame, processed: DataFrame, categories: D
         ),
         firsts,
         "doi",
+        hot=hot,
     ).filter(F.col("seq") >= F.col("first_seq"))
     submitted_births = (
         submitted.groupBy("name", "last_name", "doi").agg(F.min("seq").alias("birth"))

@@ -8,7 +8,7 @@ from pubgraph.operators.clean import clean_publications
 from pubgraph.operators.graph import Graph, load_graph
 from pubgraph.sources.records import read_paper_records
 from pubgraph.sources.taxonomy import build_categories
-from pubgraph.session import cut_lineage
+from pubgraph.session import write_scratch
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,12 +31,19 @@ def author_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "author_lookups"))
 
 
+# Category table of each data folder, per Spark application.
+_CATEGORIES: dict[tuple[str, str], str] = {}
+
+
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category table of all taxonomy snapshots, materialised once.
+    """The category table of all taxonomy snapshots, stored once per Spark application.
 
     It is small, and every later job counts it before broadcasting it.
     """
-    return cut_lineage(build_categories(taxonomy_pages(spark, data_dir)))
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _CATEGORIES:
+        _CATEGORIES[key] = write_scratch(build_categories(taxonomy_pages(spark, data_dir)))
+    return spark.read.parquet(_CATEGORIES[key])
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,10 +98,25 @@ def category_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- graph loading
 
 
-def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
+# Stored graph of each data folder, per Spark application: analytical jobs query the
+# graph stored by the first job that needed it instead of loading it again.
+_STORED_GRAPHS: dict[tuple[str, str], str] = {}
+
+
+def build_graph(spark: SparkSession, data_dir: str) -> Graph:
     """Load all records into a new stored graph and return its tables read from storage."""
     store = GraphStore(spark, work_dir(spark, "graph"))
-    return load_into_store(store, inputs.processed(spark, data_dir), inputs.categories(spark, data_dir))
+    graph = load_into_store(store, inputs.processed(spark, data_dir), inputs.categories(spark, data_dir))
+    _STORED_GRAPHS[(spark.sparkContext.applicationId, data_dir)] = store.root
+    return graph
+
+
+def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The stored graph of ``data_dir``, loaded on first use in this Spark application."""
+    root = _STORED_GRAPHS.get((spark.sparkContext.applicationId, data_dir))
+    if root is None:
+        return build_graph(spark, data_dir)
+    return GraphStore(spark, root).read()
 
 
 def record_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +128,8 @@ def attachable_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_graph(spark, data_dir).publications
+    """Load the graph into a new store (replacing the one later jobs query); publications."""
+    return build_graph(spark, data_dir).publications
 
 
 def graph_is_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +191,7 @@ def clear_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.graph_checks(stored_graph(spark, data_dir))
+    return analytics.graph_checks(build_graph(spark, data_dir))
 
 
 # ---------------------------------------------------------------- analytics

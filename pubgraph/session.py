@@ -36,6 +36,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def write_scratch(df: DataFrame) -> str:
+    """Write ``df`` as Parquet into a new folder under the checkpoint folder; its path."""
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
 
@@ -43,10 +50,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the loss of an executor (it lives in the shared folder, not on local disks), and
     size estimates come from the files rather than compounding over loop rounds.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_scratch(df))
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
