@@ -1,8 +1,10 @@
 """Loading records into a stored graph, at once or batch by batch.
 
-Tables are written in dependency order and each later table is computed from the
-stored copy of the earlier ones, so no table is computed twice and every stage starts
-from Parquet rather than from a long lineage.
+A first load writes every table whole, in dependency order, each computed from the
+stored copy of the tables before it. A merge rewrites only the publications (whose
+properties change) and appends to each edge table the edges it did not hold yet: new
+edges are found by an anti join against the old edges of the batch's DOIs only, so
+the work of a merge follows the batch, apart from one filtered scan per edge table.
 """
 
 from __future__ import annotations
@@ -19,40 +21,39 @@ from pubgraph.operators.graph import (
     upsert_publications,
 )
 from pubgraph.operators.store import GraphStore
+from pubgraph.session import broadcast_if_small
 
 
-def _write_all(
-    store: GraphStore, old: Graph | None, processed: DataFrame, categories: DataFrame, batch_id, summaries=None
-) -> Graph:
-    version = store.next_version()
-    cats = store.write_table(version, "categories", categories)
-    pubs = store.write_table(
-        version, "publications", upsert_publications(old.publications if old else None, processed, cats)
-    )
-    is_in = link_categories(processed, cats)
-    is_author = link_authors(processed, pubs)
-    if old is not None:
-        is_in = old.is_in.unionByName(is_in).distinct()
-        is_author = old.is_author.unionByName(is_author).distinct()
-    is_in = store.write_table(version, "is_in", is_in)
-    is_author = store.write_table(version, "is_author", is_author)
-    persons = store.write_table(version, "persons", persons_of(is_author))
-    submitted = link_submitters(processed, pubs, persons)
-    if old is not None:
-        submitted = old.submitted.unionByName(submitted).distinct()
-    submitted = store.write_table(version, "submitted", submitted)
-    new = Graph(cats, pubs, persons, is_in, is_author, submitted)
+def _summaries(store: GraphStore, version: int, old: Graph | None, new: Graph, summaries) -> None:
     for name, update in (summaries or {}).items():
         store.write_table(version, name, update(store, old, new))
-    store.commit(version, batch_id)
-    return new
 
 
 def load_into_store(
     store: GraphStore, processed: DataFrame, categories: DataFrame, batch_id: int | None = None, summaries=None
 ) -> Graph:
     """Replace the stored graph by the graph of ``processed`` (as if loaded into an empty store)."""
-    return _write_all(store, None, processed, categories.select("code", "name"), batch_id, summaries)
+    version = store.next_version()
+    cats = store.write_table(version, "categories", categories.select("code", "name"))
+    pubs = store.write_table(version, "publications", upsert_publications(None, processed, cats))
+    is_in = store.write_table(version, "is_in", link_categories(processed, cats))
+    is_author = store.write_table(version, "is_author", link_authors(processed, pubs))
+    persons = store.write_table(version, "persons", persons_of(is_author))
+    submitted = store.write_table(version, "submitted", link_submitters(processed, pubs, persons))
+    new = Graph(cats, pubs, persons, is_in, is_author, submitted)
+    _summaries(store, version, None, new, summaries)
+    store.commit(version, batch_id)
+    return new
+
+
+def new_rows(candidates: DataFrame, old: DataFrame, keys: list[str], scope: list[str]) -> DataFrame:
+    """Distinct ``candidates`` rows whose ``keys`` are not in ``old``.
+
+    Only old rows sharing a ``scope`` value with some candidate are compared, through a
+    semi join on the candidates' scope values (broadcast when their count allows).
+    """
+    in_scope = broadcast_if_small(candidates.select(*scope).distinct())
+    return candidates.join(old.join(in_scope, scope, "left_semi"), keys, "left_anti").distinct()
 
 
 def merge_into_store(
@@ -65,12 +66,35 @@ def merge_into_store(
     """Merge a batch that follows the stored records in load order; commit it atomically.
 
     With a ``batch_id`` already committed, nothing is written: a replayed batch changes
-    nothing. A failure before the commit leaves the previous version in place.
-    ``summaries`` maps a table name to ``update(store, old_graph, new_graph)``; each such
-    table is written into the same version, so it commits together with the graph.
+    nothing, and merging the same records again appends no edge. A failure before the
+    commit leaves the previous version in place. ``summaries`` maps a table name to
+    ``update(store, old_graph, new_graph)``; each such table is written into the same
+    version, so it commits together with the graph.
     """
     if batch_id is not None and store.has_batch(batch_id):
         return store.read()
     old = store.read()
-    cats = old.categories if categories is None else upsert_category_table(old.categories, categories)
-    return _write_all(store, old, processed, cats, batch_id, summaries)
+    version = store.next_version()
+    if categories is None:
+        cats = store.keep_table(version, "categories")
+    else:
+        cats = store.write_table(version, "categories", upsert_category_table(old.categories, categories))
+    pubs = store.write_table(version, "publications", upsert_publications(old.publications, processed, cats))
+    is_in, _ = store.append_table(
+        version, "is_in", new_rows(link_categories(processed, cats), old.is_in, ["doi", "code"], ["doi"])
+    )
+    edge = ["name", "last_name", "doi"]
+    is_author, author_delta = store.append_table(
+        version, "is_author", new_rows(link_authors(processed, pubs), old.is_author, edge, ["doi"])
+    )
+    person = ["name", "last_name"]
+    persons, _ = store.append_table(
+        version, "persons", new_rows(persons_of(author_delta), old.persons, person, person)
+    )
+    submitted, _ = store.append_table(
+        version, "submitted", new_rows(link_submitters(processed, pubs, persons), old.submitted, edge, ["doi"])
+    )
+    new = Graph(cats, pubs, persons, is_in, is_author, submitted)
+    _summaries(store, version, old, new, summaries)
+    store.commit(version, batch_id)
+    return new

@@ -1,10 +1,11 @@
-"""Stored graphs: six Parquet tables per version and an append-only commit log.
-
-A write puts every table of the new graph under a fresh ``v=<n>`` folder and only then
-appends one row to ``_commits``. Readers take the highest committed version, so they
-see either the old or the new complete graph; a write that fails half-way leaves an
-uncommitted folder that nobody reads. Overwriting a table in place while reading it is
-never needed.
+"""Stored graphs: Parquet folders per table and an append-only commit log.
+
+Every commit row carries a manifest: for each table, the folders that together hold
+its rows at that version. A write puts new folders under ``v=<n>`` and only then
+appends the commit row, so readers see either the old or the new complete graph; a
+write that fails half-way leaves folders that no manifest names. A merge can therefore
+add a delta folder of new edges to a table instead of rewriting it, and ``compact``
+folds a table's folders back into one. Nothing is overwritten in place while being read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
 )
 
@@ -32,7 +34,7 @@ class GraphStore:
     """A stored graph with a single writer.
 
     The commit log is read once, when first needed; later commits by this object keep
-    the known versions and batch ids up to date without re-reading the log.
+    the known versions, batch ids and manifests up to date without re-reading it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -40,14 +42,13 @@ class GraphStore:
         self.root = root.rstrip("/")
         self._version: int | None = None
         self._batches: set[int] | None = None
+        self._manifests: dict[int, dict[str, list[str]]] = {}
+        self._pending: dict[int, dict[str, list[str]]] = {}
 
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def table_path(self, version: int, table: str) -> str:
-        return f"{self.root}/v={version}/{table}"
-
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
@@ -56,58 +57,85 @@ class GraphStore:
 
     def _load_log(self) -> None:
         if self._batches is None:
-            rows = self.commits().select("version", "batch_id").collect()
-            versions = [r["version"] for r in rows]
-            self._version = max(versions) if versions else None
+            rows = self.commits().collect()
+            self._version = max((r["version"] for r in rows), default=None)
             self._batches = {r["batch_id"] for r in rows if r["batch_id"] is not None}
+            self._manifests = {r["version"]: dict(r["tables"] or {}) for r in rows}
 
     def current_version(self) -> int | None:
         self._load_log()
         return self._version
 
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a graph produced by stream batch ``batch_id`` was already committed."""
         self._load_log()
         return batch_id in self._batches
 
-    def read_table(self, table: str, version: int | None = None) -> DataFrame:
+    def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         version = self.current_version() if version is None else version
-        if table not in GRAPH_TABLES:
-            return self.spark.read.parquet(self.table_path(version, table))
-        if version is None:
-            return self.spark.createDataFrame([], GRAPH_TABLES[table])
-        return self.spark.read.schema(GRAPH_TABLES[table]).parquet(self.table_path(version, table))
+        return {} if version is None else dict(self._manifests.get(version, {}))
+
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{f}" for f in folders]
+        if table in GRAPH_TABLES:
+            return self.spark.read.schema(GRAPH_TABLES[table]).parquet(*paths)
+        return self.spark.read.parquet(*paths)
+
+    def read_table(self, table: str, version: int | None = None) -> DataFrame:
+        folders = self.manifest(version).get(table)
+        if not folders:
+            if table in GRAPH_TABLES:
+                return self.spark.createDataFrame([], GRAPH_TABLES[table])
+            raise KeyError(f"no table {table} in the stored graph")
+        return self._read_folders(table, folders)
 
     def read(self, version: int | None = None) -> Graph:
-        version = self.current_version() if version is None else version
-        if version is None:
+        if self.current_version() is None and version is None:
             return empty_graph(self.spark)
         return Graph(**{t: self.read_table(t, version) for t in GRAPH_TABLES})
 
-    def next_version(self) -> int:
-        return (self.current_version() or 0) + 1
+    def _write_folder(self, version: int, table: str, df: DataFrame, suffix: str) -> str:
+        if table in GRAPH_TABLES:
+            df = df.select(*[f.name for f in GRAPH_TABLES[table].fields])
+        folder = f"v={version}/{table}{suffix}"
+        df.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        return folder
 
     def write_table(self, version: int, table: str, df: DataFrame) -> DataFrame:
-        """Write one table of an uncommitted version and return it read back from storage.
+        """Write the whole of one table for uncommitted ``version``; return it read back."""
+        folder = self._write_folder(version, table, df, "")
+        self._pending.setdefault(version, {})[table] = [folder]
+        return self._read_folders(table, [folder])
+
+    def append_table(self, version: int, table: str, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add ``delta`` rows to the table as of the current version.
 
-        Graph tables keep their declared columns; other tables (running summaries kept
-        next to the graph) are stored as they are.
+        Returns the whole table and the stored delta, both read back from storage.
         """
-        path = self.table_path(version, table)
-        if table in GRAPH_TABLES:
-            df = df.select(*[f.name for f in GRAPH_TABLES[table].fields])
-        df.write.mode("overwrite").parquet(path)
-        schema = GRAPH_TABLES[table] if table in GRAPH_TABLES else df.schema
-        return self.spark.read.schema(schema).parquet(path)
+        folder = self._write_folder(version, table, delta, ".delta")
+        folders = self.manifest().get(table, []) + [folder]
+        self._pending.setdefault(version, {})[table] = folders
+        return self._read_folders(table, folders), self._read_folders(table, [folder])
+
+    def keep_table(self, version: int, table: str) -> DataFrame:
+        """Carry the table unchanged into ``version``."""
+        folders = self.manifest().get(table, [])
+        self._pending.setdefault(version, {})[table] = folders
+        return self.read_table(table)
 
     def commit(self, version: int, batch_id: int | None = None) -> None:
-        """Make ``version`` the one readers see. Call only after all six tables are written."""
+        """Make ``version`` the one readers see. Call only after all its tables are written."""
+        tables = self._pending.pop(version, {})
         commit = self.spark.createDataFrame(
-            [(version, batch_id, datetime.now(timezone.utc))], COMMIT_SCHEMA
+            [(version, batch_id, datetime.now(timezone.utc), tables)], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._load_log()
         self._version = version if self._version is None else max(self._version, version)
+        self._manifests[version] = tables
         if batch_id is not None:
             self._batches.add(batch_id)
 
@@ -119,13 +147,25 @@ class GraphStore:
         self.commit(version, batch_id)
         return version
 
+    def compact(self) -> int | None:
+        """Rewrite every table held in several folders into one, as a new version."""
+        current = self.manifest()
+        if all(len(folders) <= 1 for folders in current.values()):
+            return self.current_version()
+        version = self.next_version()
+        for table, folders in current.items():
+            if len(folders) > 1:
+                self.write_table(version, table, self._read_folders(table, folders))
+            else:
+                self._pending.setdefault(version, {})[table] = folders
+        self.commit(version)
+        return version
+
     def row_counts(self, version: int | None = None) -> DataFrame:
-        """(table_name, row_count) of every stored table."""
+        """(table_name, row_count) of every stored graph table."""
         graph = self.read(version)
         parts = [
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
+            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
             for name, df in graph.tables().items()
         ]
         out = parts[0]

@@ -157,3 +157,17 @@ def test_read_publications_accepts_hyphenated_fields(spark, scratch):
     got = sorted((r.seq, r.report_no, r.journal_ref) for r in raw.filter("doi is not null").collect())
     assert got == [(1, "R\\'1", "J"), (2, "R2", None)]
     assert [r.report_number for r in clean_publications(raw).orderBy("seq").collect()] == ["R1", "R2"]
+
+
+def test_merges_append_deltas_and_compact(spark, scratch, golden_inputs):
+    processed, cats = golden_inputs
+    expected = load_graph(processed, cats)
+    store = GraphStore(spark, scratch)
+    load_into_store(store, processed.filter(F.col("seq") <= 2), cats)
+    for lo, hi in [(2, 4), (4, 6), (6, 9)]:
+        merge_into_store(store, processed.filter((F.col("seq") > lo) & (F.col("seq") <= hi)))
+    assert len(store.manifest()["is_author"]) == 4
+    same_graph(store.read(), expected)
+    store.compact()
+    assert all(len(folders) == 1 for folders in store.manifest().values())
+    same_graph(GraphStore(spark, scratch).read(), expected)
