@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pubgraph.functions import has_doi
-from pubgraph.operators.clean import clean_columns, filter_has_doi
+from pubgraph.operators.clean import clean_columns, clean_publications, filter_has_doi
 from pubgraph.operators.graph import (
     admitted_publication_rows,
     author_rows,
@@ -56,62 +56,50 @@ def attachable_authors(processed: DataFrame, categories: DataFrame) -> DataFrame
 def quarantine(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Raw records that cannot create or update a publication, with reason and attachable.
 
-    Returns every raw column plus ``reason`` and ``attachable``.
+    Returns every raw column plus ``reason`` and ``attachable``. Admission is decided
+    per row, so only the quarantined rows meet the per-DOI ``first_seq`` join.
     """
-    cleaned = clean_columns(filter_has_doi(raw))
-    flags = record_admission(cleaned, categories).select("seq", "admitted", "attachable")
-    with_flags = raw.join(flags, "seq", "left")
+    cleaned = clean_columns(raw, *[F.col(c).alias(f"_raw_{c}") for c in raw.columns if c not in ("seq", "doi")])
+    flagged = record_flags(cleaned, categories, *[f"_raw_{c}" for c in raw.columns if c not in ("seq", "doi")])
+    held = flagged.filter(~F.col("admitted") | ~has_doi("doi"))
+    firsts = first_admitted_seq(clean_publications(raw), categories)
+    joined = join_unique_on_key(held, firsts, "doi", "left")
     reason = (
         F.when(~has_doi("doi"), F.lit("no_doi"))
-        .when(F.col("categories").isNull(), F.lit("null_categories"))
+        .when(F.col("_raw_categories").isNull(), F.lit("null_categories"))
         .otherwise(F.lit("unknown_categories"))
     )
-    return with_flags.filter(~F.coalesce("admitted", F.lit(False))).select(
-        *raw.columns,
+    return joined.select(
+        *[F.col(c) if c in ("seq", "doi") else F.col(f"_raw_{c}").alias(c) for c in raw.columns],
         reason.alias("reason"),
-        F.coalesce("attachable", F.lit(False)).alias("attachable"),
+        (has_doi("doi") & F.coalesce(F.col("seq") >= F.col("first_seq"), F.lit(False))).alias("attachable"),
     )
 
 
 def quality_counts(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Per delivery (staged_file, staged_at): rows failing or weakening each rule.
 
-    One projection cleans every row; admitted rows are counted separately from the known
-    tokens, so no per-record join is needed.
+    One projection cleans and flags every row, and one aggregation counts per delivery.
     """
     delivery = ["staged_file", "staged_at"]
-    rows = clean_columns(raw, *delivery, F.col("update_date").alias("raw_date"))
+    cleaned = clean_columns(raw, *delivery, F.col("update_date").alias("raw_date"))
+    rows = record_flags(
+        cleaned, categories, *delivery, "raw_date", "update_date", "n_pages", "authors", "submitter"
+    )
     with_doi = has_doi("doi")
 
     def count_if(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    counts = rows.groupBy(*delivery).agg(
+    return rows.groupBy(*delivery).agg(
         F.count(F.lit(1)).alias("lines"),
         count_if(~with_doi).alias("no_doi"),
-        count_if(with_doi).alias("_with_doi"),
         count_if(with_doi & F.col("update_date").isNull() & F.col("raw_date").isNotNull()).alias("bad_date"),
         count_if(with_doi & F.col("n_pages").isNull()).alias("no_pages"),
+        count_if(with_doi & ~F.col("admitted")).alias("not_admitted"),
         count_if(with_doi & (F.size("authors") == 0)).alias("no_authors"),
         count_if(with_doi & F.col("submitter.name").isNull()).alias("unmatched_submitter"),
     )
-    admitted = (
-        known_category_tokens(rows.filter(with_doi), categories, *delivery)
-        .select(*delivery, "seq")
-        .distinct()
-        .groupBy(*delivery)
-        .agg(F.count(F.lit(1)).alias("_admitted"))
-    )
-    return counts.join(admitted, delivery, "left").select(
-        *delivery,
-        "lines",
-        "no_doi",
-        "bad_date",
-        "no_pages",
-        (F.col("_with_doi") - F.coalesce("_admitted", F.lit(0))).alias("not_admitted"),
-        "no_authors",
-        "unmatched_submitter",
-    )
 
 
 def unknown_category_codes(processed: DataFrame, categories: DataFrame) -> DataFrame:

@@ -184,10 +184,38 @@ def clear_graph(graph: Graph) -> Graph:
     return Graph(**{name: df.limit(0) for name, df in graph.tables().items()})
 
 
-def record_flags(processed: DataFrame, categories: DataFrame) -> DataFrame:
-    """(seq, doi, admitted): whether each record names a known code. Null categories never do."""
+# Up to this many codes, admission is tested against a literal array in each row.
+LITERAL_CODE_LIMIT = 10_000
+
+
+def code_literal(categories: DataFrame, limit: int = LITERAL_CODE_LIMIT):
+    """The known codes as a literal array column, or None when there are more than ``limit``.
+
+    The category table is collected only after its size is checked, just as a broadcast
+    join would collect it.
+    """
+    codes = categories.select("code").filter(F.col("code").isNotNull()).distinct().limit(limit + 1).collect()
+    if len(codes) > limit:
+        return None
+    return F.array(*[F.lit(r["code"]) for r in sorted(codes, key=lambda r: r["code"])]).cast("array<string>")
+
+
+def admitted_flag(categories_col: str, codes) -> F.Column:
+    """Whether a record's category tokens name one of ``codes`` (a literal array)."""
+    return F.coalesce(F.arrays_overlap(F.col(categories_col), codes), F.lit(False))
+
+
+def record_flags(processed: DataFrame, categories: DataFrame, *keep: str) -> DataFrame:
+    """(seq, doi, *keep, admitted): whether each record names a known code.
+
+    Null categories never do. With a bounded category table this is a projection;
+    otherwise the known tokens are counted back per record through a join on ``seq``.
+    """
+    codes = code_literal(categories)
+    if codes is not None:
+        return processed.select("seq", "doi", *keep, admitted_flag("categories", codes).alias("admitted"))
     known = known_category_tokens(processed, categories).select("seq", F.lit(True).alias("admitted"))
     known = known.groupBy("seq").agg(F.max("admitted").alias("admitted"))
-    return processed.select("seq", "doi").join(known, "seq", "left").select(
-        "seq", "doi", F.coalesce("admitted", F.lit(False)).alias("admitted")
+    return processed.select("seq", "doi", *keep).join(known, "seq", "left").select(
+        "seq", "doi", *keep, F.coalesce("admitted", F.lit(False)).alias("admitted")
     )

@@ -39,12 +39,18 @@ def join_unique_on_key(
 
     ``how`` is ``inner`` or ``left``. The hot part of ``big`` joins a broadcast of the hot
     slice of ``small``, whose size is bounded by the number of hot keys; the rest joins
-    by an ordinary shuffle.
+    by an ordinary shuffle. Rows with a null key, which match nothing, never enter a
+    shuffle: a left join passes them through with null partner columns.
     """
+    present = big.filter(F.col(key).isNotNull())
     if hot is None:
-        hot = cut_lineage(hot_keys(big.select(key), key))
+        hot = cut_lineage(hot_keys(present.select(key), key))
     hot = F.broadcast(hot)
     small_hot = F.broadcast(small.join(hot, key, "left_semi"))
-    big_hot = big.join(hot, key, "left_semi").join(small_hot, key, how)
-    big_cold = big.join(hot, key, "left_anti").join(small, key, how)
-    return big_hot.unionByName(big_cold)
+    big_hot = present.join(hot, key, "left_semi").join(small_hot, key, how)
+    big_cold = present.join(hot, key, "left_anti").join(small, key, how)
+    out = big_hot.unionByName(big_cold)
+    if how == "left":
+        extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields if f.name != key]
+        out = out.unionByName(big.filter(F.col(key).isNull()).select("*", *extra))
+    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubgraph.operators import analytics, audit, learning, network, similarity
+from pubgraph.operators import analytics, audit, disambiguation, learning, network, similarity
 from pubgraph.operators.clean import authors_and_submitter, comment_counts, normalized_titles
 from pubgraph.operators.graph import Graph
 from pubgraph.operators.graph import clear_graph as empty_tables
@@ -310,6 +310,11 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.collaboration_distance(stored_graph(spark, data_dir), inputs.author_lookups(spark, data_dir))
 
 
+def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each authorship edge labelled with the individual it is attributed to."""
+    return disambiguation.individuals(stored_graph(spark, data_dir))
+
+
 def category_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.category_communities(stored_graph(spark, data_dir))
 

@@ -41,3 +41,14 @@ def test_rank_by_key_is_dense_and_ordered(spark):
     big = skewed(spark).sample(fraction=0.5, seed=3)
     ranked = rank_by_key(big, "seq").orderBy("seq").collect()
     assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_null_keys_pass_through(spark):
+    # Made-up rows where a third of the keys are null.
+    rows = [(i, None if i % 3 == 0 else f"k{i % 7}") for i in range(300)]
+    big = spark.createDataFrame(rows, "seq long, key string")
+    small = spark.createDataFrame([(f"k{i}", i) for i in range(5)], "key string, n long")
+    for how in ["inner", "left"]:
+        got = sorted(map(tuple, join_unique_on_key(big, small, "key", how).select("seq", "key", "n").collect()), key=str)
+        expected = sorted(map(tuple, big.join(small, "key", how).select("seq", "key", "n").collect()), key=str)
+        assert got == expected
