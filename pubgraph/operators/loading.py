@@ -21,7 +21,6 @@ from pubgraph.operators.graph import (
     upsert_publications,
 )
 from pubgraph.operators.store import GraphStore
-from pubgraph.session import broadcast_if_small
 
 
 def _summaries(store: GraphStore, version: int, old: Graph | None, new: Graph, summaries) -> None:
@@ -50,9 +49,11 @@ def new_rows(candidates: DataFrame, old: DataFrame, keys: list[str], scope: list
     """Distinct ``candidates`` rows whose ``keys`` are not in ``old``.
 
     Only old rows sharing a ``scope`` value with some candidate are compared, through a
-    semi join on the candidates' scope values (broadcast when their count allows).
+    semi join on the candidates' scope values. That side comes from one batch; adaptive
+    execution measures it at run time and broadcasts it when it is small, and otherwise
+    the semi join shuffles.
     """
-    in_scope = broadcast_if_small(candidates.select(*scope).distinct())
+    in_scope = candidates.select(*scope).distinct()
     return candidates.join(old.join(in_scope, scope, "left_semi"), keys, "left_anti").distinct()
 
 

@@ -342,11 +342,11 @@ def primary_category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = learning.predict_primary_category(texts)
     common = (
         texts.filter(F.col("first_seq") % 2 == 0).groupBy("label").count()
-        .orderBy(F.desc("count"), "label").limit(1).select(F.col("label").alias("common"))
+        .orderBy(F.desc("count"), "label").first()["label"]
     )
-    return predicted.join(F.broadcast(common), how="left").agg(
+    return predicted.agg(
         F.avg((F.col("predicted_code") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.col("common") == F.col("label")).cast("double")).alias("baseline"),
+        F.avg((F.lit(common) == F.col("label")).cast("double")).alias("baseline"),
         F.count(F.lit(1)).alias("test_publications"),
     )
 
