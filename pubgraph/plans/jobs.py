@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubgraph.operators import analytics, audit, disambiguation, learning, network, similarity
+from pubgraph.operators import analytics, audit, disambiguation, learning, links, network, similarity
 from pubgraph.operators.clean import authors_and_submitter, comment_counts, normalized_titles
 from pubgraph.operators.graph import Graph
 from pubgraph.operators.graph import clear_graph as empty_tables
@@ -315,6 +315,25 @@ def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     return disambiguation.individuals(stored_graph(spark, data_dir))
 
 
+def _split_graphs(spark: SparkSession, data_dir: str) -> tuple[Graph, Graph]:
+    """Graphs of the records up to the median seq and of all records."""
+    m = lower_median_seq(inputs.paper_records(spark, data_dir))
+    cats = inputs.categories(spark, data_dir)
+    processed = inputs.processed(spark, data_dir)
+    earlier = load_into_store(GraphStore(spark, work_dir(spark, "graph")), processed.filter(F.col("seq") <= F.lit(m)), cats)
+    return earlier, stored_graph(spark, data_dir)
+
+
+def coauthor_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adamic-Adar scores, from the earlier half of the records, of new and control pairs."""
+    return links.predict_links(*_split_graphs(spark, data_dir))
+
+
+def coauthor_link_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well earlier-network scores separate pairs that co-author later from controls."""
+    return links.paired_accuracy(*_split_graphs(spark, data_dir))
+
+
 def category_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.category_communities(stored_graph(spark, data_dir))
 

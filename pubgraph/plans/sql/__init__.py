@@ -23,6 +23,11 @@ def available() -> list[str]:
     )
 
 
+def with_graph_definitions(body: str) -> str:
+    """A complete statement: the shared definitions followed by ``body``."""
+    return _read("graph_ctes").rstrip() + "\n" + body.lstrip()
+
+
 def reference_sql(name: str) -> str:
     """The complete statement for job ``name``: shared definitions plus its SELECT."""
-    return _read("graph_ctes").rstrip() + "\n" + _read(name).lstrip()
+    return with_graph_definitions(_read(name))
