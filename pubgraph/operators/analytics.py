@@ -364,16 +364,18 @@ def coauthor_pairs(g: Graph) -> DataFrame:
 
 
 def coauthor_edges_both_ways(pairs: DataFrame) -> DataFrame:
-    """(name, last_name, co_name, co_last_name, shared): each pair seen from both sides."""
-    forward = pairs.select(
-        F.col("name1").alias("name"), F.col("last_name1").alias("last_name"),
-        F.col("name2").alias("co_name"), F.col("last_name2").alias("co_last_name"), "shared",
-    )
-    backward = pairs.select(
-        F.col("name2").alias("name"), F.col("last_name2").alias("last_name"),
-        F.col("name1").alias("co_name"), F.col("last_name1").alias("co_last_name"), "shared",
-    )
-    return forward.unionByName(backward)
+    """(name, last_name, co_name, co_last_name, shared): each pair seen from both sides.
+
+    Both orientations come out of one pass over ``pairs``.
+    """
+    def side(a: str, b: str) -> F.Column:
+        return F.struct(
+            F.col(f"name{a}").alias("name"), F.col(f"last_name{a}").alias("last_name"),
+            F.col(f"name{b}").alias("co_name"), F.col(f"last_name{b}").alias("co_last_name"),
+            F.col("shared").alias("shared"),
+        )
+
+    return pairs.select(F.inline(F.array(side("1", "2"), side("2", "1"))))
 
 
 def top_coauthors_per_author(g: Graph, k: int = 3) -> DataFrame:
