@@ -72,3 +72,21 @@ def test_classifier_beats_baseline(spark, data_root):
     accuracy = sum(r.predicted_code == r.label for r in predicted) / len(predicted)
     baseline = sum(r.label == common for r in predicted) / len(predicted)
     assert accuracy >= 0.5 and accuracy >= 2 * baseline
+
+
+def test_topic_mixtures(spark, small_dir, small_graph):
+    texts = learning.publication_texts(small_graph.publications, inputs.paper_records(spark, small_dir), small_graph.categories)
+    rows = learning.topic_mixtures(texts, k=4, max_iter=5).collect()
+    assert len(rows) == small_graph.publications.count()
+    for r in rows:
+        assert abs(sum(r.weights) - 1.0) < 1e-6 and r.weights[r.topic] == max(r.weights)
+
+
+def test_category_communities(small_graph):
+    from pubgraph.operators.network import category_communities
+
+    rows = category_communities(small_graph, max_rounds=10).collect()
+    linked = {r.code for r in small_graph.is_in.select("code").distinct().collect()}
+    assert {r.code for r in rows} == linked
+    sizes = Counter(r.community for r in rows)
+    assert all(r.size == sizes[r.community] and r.community in linked for r in rows)
