@@ -184,6 +184,28 @@ def running_max_before(df: DataFrame, group: str, order: str, value: str, out: s
     )
 
 
+def running_totals(df: DataFrame, order: str, columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its running total in ``order`` (unique), current row included.
+
+    Rows are range-partitioned on ``order``; each partition sums on its own, and the
+    totals of earlier partitions come from a table with one row per partition.
+    """
+    spark = df.sparkSession
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parted = cut_lineage(df.repartitionByRange(n_parts, order).withColumn("_part", F.spark_partition_id()))
+    totals = parted.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in columns]
+    )
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parted.join(F.broadcast(offsets), "_part")
+    return summed.select(
+        *[c for c in df.columns if c not in columns],
+        *[(F.sum(c).over(within) + F.col(f"_o_{c}")).alias(c) for c in columns],
+    )
+
+
 def out_of_order_versions(processed: DataFrame, categories: DataFrame) -> DataFrame:
     """Admitted records dated before an earlier-loaded admitted version of the same DOI."""
     admitted = known_category_tokens(
@@ -264,11 +286,10 @@ def graph_growth_by_delivery(raw: DataFrame, processed: DataFrame, categories: D
         .agg(F.count(F.lit(1)))
     )
     tables = ["publications", "persons", "is_in", "is_author", "submitted"]
-    ordered = Window.orderBy("hi").rowsBetween(Window.unboundedPreceding, 0)
-    out = deliveries.join(per_delivery, ["staged_file", "staged_at"], "left")
-    return out.select(
-        "staged_file",
-        "staged_at",
-        *[F.sum(F.coalesce(F.col(t), F.lit(0))).over(ordered).cast("long").alias(t) for t in tables],
+    out = deliveries.join(per_delivery, ["staged_file", "staged_at"], "left").select(
+        "staged_file", "staged_at", "hi", *[F.coalesce(F.col(t), F.lit(0)).cast("long").alias(t) for t in tables]
+    )
+    return running_totals(out, "hi", tables).select(
+        "staged_file", "staged_at", *[F.col(t).cast("long").alias(t) for t in tables]
     )
 

@@ -52,3 +52,14 @@ def test_null_keys_pass_through(spark):
         got = sorted(map(tuple, join_unique_on_key(big, small, "key", how).select("seq", "key", "n").collect()), key=str)
         expected = sorted(map(tuple, big.join(small, "key", how).select("seq", "key", "n").collect()), key=str)
         assert got == expected
+
+
+def test_running_totals_match_window(spark):
+    from pubgraph.operators.audit import running_totals
+
+    rows = [(i * 3 + 1, i % 7, (i * 31) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "o long, a long, b long")
+    w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    expected = sorted(tuple(r) for r in df.select("o", F.sum("a").over(w).alias("a"), F.sum("b").over(w).alias("b")).collect())
+    got = sorted(tuple(r) for r in running_totals(df, "o", ["a", "b"]).select("o", "a", "b").collect())
+    assert got == expected
