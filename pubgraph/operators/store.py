@@ -24,6 +24,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("last_batch_id", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
@@ -33,15 +34,17 @@ COMMIT_SCHEMA = T.StructType(
 class GraphStore:
     """A stored graph with a single writer.
 
-    The commit log is read once, when first needed; later commits by this object keep
-    the known versions, batch ids and manifests up to date without re-reading it.
+    Batches are applied in increasing ``batch_id`` order (stream batches, chunks), so
+    every commit row carries the highest batch id applied so far and only the latest
+    row is ever read. Later commits by this object keep that state up to date.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._loaded = False
         self._version: int | None = None
-        self._batches: set[int] | None = None
+        self._last_batch: int | None = None
         self._manifests: dict[int, dict[str, list[str]]] = {}
         self._pending: dict[int, dict[str, list[str]]] = {}
 
@@ -56,11 +59,20 @@ class GraphStore:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _load_log(self) -> None:
-        if self._batches is None:
-            rows = self.commits().collect()
-            self._version = max((r["version"] for r in rows), default=None)
-            self._batches = {r["batch_id"] for r in rows if r["batch_id"] is not None}
-            self._manifests = {r["version"]: dict(r["tables"] or {}) for r in rows}
+        if not self._loaded:
+            latest = self.commits().orderBy(F.desc("version")).limit(1).collect()
+            if latest:
+                row = latest[0]
+                self._version = row["version"]
+                self._last_batch = row["last_batch_id"]
+                self._manifests[row["version"]] = dict(row["tables"] or {})
+            self._loaded = True
+
+    def _manifest_of(self, version: int) -> dict[str, list[str]]:
+        if version not in self._manifests:
+            rows = self.commits().filter(F.col("version") == F.lit(version)).limit(1).collect()
+            self._manifests[version] = dict(rows[0]["tables"] or {}) if rows else {}
+        return self._manifests[version]
 
     def current_version(self) -> int | None:
         self._load_log()
@@ -70,13 +82,13 @@ class GraphStore:
         return (self.current_version() or 0) + 1
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a graph produced by stream batch ``batch_id`` was already committed."""
+        """Whether batch ``batch_id`` (or a later one) was already committed."""
         self._load_log()
-        return batch_id in self._batches
+        return self._last_batch is not None and batch_id <= self._last_batch
 
     def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         version = self.current_version() if version is None else version
-        return {} if version is None else dict(self._manifests.get(version, {}))
+        return {} if version is None else dict(self._manifest_of(version))
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         paths = [f"{self.root}/{f}" for f in folders]
@@ -128,16 +140,16 @@ class GraphStore:
 
     def commit(self, version: int, batch_id: int | None = None) -> None:
         """Make ``version`` the one readers see. Call only after all its tables are written."""
+        self._load_log()
         tables = self._pending.pop(version, {})
+        last = self._last_batch if batch_id is None else max(batch_id, self._last_batch or batch_id)
         commit = self.spark.createDataFrame(
-            [(version, batch_id, datetime.now(timezone.utc), tables)], COMMIT_SCHEMA
+            [(version, batch_id, last, datetime.now(timezone.utc), tables)], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._load_log()
         self._version = version if self._version is None else max(self._version, version)
+        self._last_batch = last
         self._manifests[version] = tables
-        if batch_id is not None:
-            self._batches.add(batch_id)
 
     def write(self, graph: Graph, batch_id: int | None = None) -> int:
         """Store all six tables as a new version, then commit it. Returns the version."""
