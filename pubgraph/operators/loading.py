@@ -5,10 +5,13 @@ stored copy of the tables before it. A merge rewrites only the publications (who
 properties change) and appends to each edge table the edges it did not hold yet: new
 edges are found by an anti join against the old edges of the batch's DOIs only, so
 the work of a merge follows the batch, apart from one filtered scan per edge table.
+Tables that do not depend on each other are written by concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from pubgraph.operators.graph import (
@@ -34,11 +37,15 @@ def load_into_store(
     """Replace the stored graph by the graph of ``processed`` (as if loaded into an empty store)."""
     version = store.next_version()
     cats = store.write_table(version, "categories", categories.select("code", "name"))
-    pubs = store.write_table(version, "publications", upsert_publications(None, processed, cats))
-    is_in = store.write_table(version, "is_in", link_categories(processed, cats))
-    is_author = store.write_table(version, "is_author", link_authors(processed, pubs))
-    persons = store.write_table(version, "persons", persons_of(is_author))
-    submitted = store.write_table(version, "submitted", link_submitters(processed, pubs, persons))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        is_in_job = pool.submit(store.write_table, version, "is_in", link_categories(processed, cats))
+        pubs = store.write_table(version, "publications", upsert_publications(None, processed, cats))
+        is_author = store.write_table(version, "is_author", link_authors(processed, pubs))
+        persons_job = pool.submit(store.write_table, version, "persons", persons_of(is_author))
+        submitted = store.write_table(
+            version, "submitted", link_submitters(processed, pubs, is_author.select("name", "last_name"))
+        )
+        is_in, persons = is_in_job.result(), persons_job.result()
     new = Graph(cats, pubs, persons, is_in, is_author, submitted)
     _summaries(store, version, None, new, summaries)
     store.commit(version, batch_id)
@@ -80,21 +87,27 @@ def merge_into_store(
         cats = store.keep_table(version, "categories")
     else:
         cats = store.write_table(version, "categories", upsert_category_table(old.categories, categories))
-    pubs = store.write_table(version, "publications", upsert_publications(old.publications, processed, cats))
-    is_in, _ = store.append_table(
-        version, "is_in", new_rows(link_categories(processed, cats), old.is_in, ["doi", "code"], ["doi"])
-    )
     edge = ["name", "last_name", "doi"]
-    is_author, author_delta = store.append_table(
-        version, "is_author", new_rows(link_authors(processed, pubs), old.is_author, edge, ["doi"])
-    )
     person = ["name", "last_name"]
-    persons, _ = store.append_table(
-        version, "persons", new_rows(persons_of(author_delta), old.persons, person, person)
-    )
-    submitted, _ = store.append_table(
-        version, "submitted", new_rows(link_submitters(processed, pubs, persons), old.submitted, edge, ["doi"])
-    )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        is_in_job = pool.submit(
+            store.append_table,
+            version,
+            "is_in",
+            new_rows(link_categories(processed, cats), old.is_in, ["doi", "code"], ["doi"]),
+        )
+        pubs = store.write_table(version, "publications", upsert_publications(old.publications, processed, cats))
+        is_author, author_delta = store.append_table(
+            version, "is_author", new_rows(link_authors(processed, pubs), old.is_author, edge, ["doi"])
+        )
+        persons_job = pool.submit(
+            store.append_table, version, "persons", new_rows(persons_of(author_delta), old.persons, person, person)
+        )
+        known_people = old.persons.unionByName(author_delta.select(*person))
+        submitted, _ = store.append_table(
+            version, "submitted", new_rows(link_submitters(processed, pubs, known_people), old.submitted, edge, ["doi"])
+        )
+        (is_in, _), (persons, _) = is_in_job.result(), persons_job.result()
     new = Graph(cats, pubs, persons, is_in, is_author, submitted)
     _summaries(store, version, old, new, summaries)
     store.commit(version, batch_id)
