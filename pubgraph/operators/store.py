@@ -1,15 +1,17 @@
 """Stored graphs: Parquet folders per table and an append-only commit log.
 
 Every commit row carries a manifest: for each table, the folders that together hold
-its rows at that version. A write puts new folders under ``v=<n>`` and only then
-appends the commit row, so readers see either the old or the new complete graph; a
-write that fails half-way leaves folders that no manifest names. A merge can therefore
+its rows at that version. A write puts new, uniquely named folders under ``v=<n>`` and
+only then appends the commit row, so readers see either the old or the new complete
+graph; a write that fails half-way leaves folders that no manifest names, and a retry
+writes fresh ones instead of replacing them. A merge can therefore
 add a delta folder of new edges to a table instead of rewriting it, and ``compact``
 folds a table's folders back into one. Nothing is overwritten in place while being read.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -110,10 +112,11 @@ class GraphStore:
         return Graph(**{t: self.read_table(t, version) for t in GRAPH_TABLES})
 
     def _write_folder(self, version: int, table: str, df: DataFrame, suffix: str) -> str:
+        """Write into a new folder of its own; a failed attempt's folder is simply never named."""
         if table in GRAPH_TABLES:
             df = df.select(*[f.name for f in GRAPH_TABLES[table].fields])
-        folder = f"v={version}/{table}{suffix}"
-        df.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        folder = f"v={version}/{table}{suffix}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
         return folder
 
     def write_table(self, version: int, table: str, df: DataFrame) -> DataFrame:

@@ -382,7 +382,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantined raw rows with their reason; return (seq, reason, attachable)."""
     held = audit.quarantine(inputs.paper_records(spark, data_dir), inputs.categories(spark, data_dir))
     out = work_dir(spark, "quarantine")
-    held.write.mode("overwrite").parquet(out)
+    held.write.parquet(out)
     return spark.read.parquet(out).select("seq", "reason", "attachable")
 
 

@@ -35,9 +35,10 @@ def read_publications(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_processed(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write processed records as JSON Lines, replacing the folder's previous content.
+    """Write processed records as JSON Lines into the new folder ``path``.
 
-    Null scalar fields are left out of each line. The submitter is written as a map so
+    An existing folder is an error: earlier outputs are never deleted, so each run
+    writes its own folder. Null scalar fields are left out of each line. The submitter is written as a map so
     that an unmatched submitter keeps both keys with null values. ``single_file`` gathers
     everything in one file in load order; leave it off for large outputs.
     """
@@ -49,7 +50,7 @@ def write_processed(df: DataFrame, path: str, single_file: bool = False) -> None
     )
     if single_file:
         out = out.repartition(1).sortWithinPartitions("seq")
-    out.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
+    out.write.option("dateFormat", "yyyy-MM-dd").json(path)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
@@ -109,11 +110,10 @@ def chunk_records(raw: DataFrame, n_chunks: int | None = 3, n_records: int = 50_
 
 
 def write_chunks(chunked: DataFrame, path: str) -> None:
-    """Write each chunk as its own JSON Lines folder ``chunk_id=<n>``, records in seq order."""
+    """Write each chunk as its own JSON Lines folder ``chunk_id=<n>`` under the new ``path``."""
     (
         chunked.repartitionByRange("chunk_id", "seq")
         .sortWithinPartitions("chunk_id", "seq")
-        .write.mode("overwrite")
-        .partitionBy("chunk_id")
+        .write.partitionBy("chunk_id")
         .json(path)
     )

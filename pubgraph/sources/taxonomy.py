@@ -56,9 +56,10 @@ def newest_page_rows(headings: DataFrame) -> DataFrame:
 
 
 def write_taxonomy(rows: DataFrame, path: str) -> None:
-    """Store (code, name) rows as one JSON array in ``position`` order, replacing the old file.
+    """Store (code, name) rows as one JSON array in ``position`` order, in the new folder ``path``.
 
-    The rows of one page form a single array, so they are gathered into one group.
+    The rows of one page form a single array, so they are gathered into one group. An
+    existing folder is an error; readers take the newest folder written.
     """
     body = rows.agg(
         F.to_json(
@@ -68,7 +69,7 @@ def write_taxonomy(rows: DataFrame, path: str) -> None:
             )
         ).alias("value")
     )
-    body.coalesce(1).write.mode("overwrite").text(path)
+    body.coalesce(1).write.text(path)
 
 
 def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:

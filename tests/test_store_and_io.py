@@ -77,8 +77,9 @@ def test_processed_json_round_trip(spark, scratch, golden_inputs):
     unmatched = [line for line in lines if line["submitter"]["name"] is None]
     assert unmatched and all(set(line["submitter"]) == {"name", "last_name"} for line in unmatched)
     assert all("report_number" not in line for line in lines if line["seq"] == 2)
-    record_io.write_processed(processed.limit(2), out)
-    assert record_io.read_processed(spark, out).count() == 2
+    with pytest.raises(Exception):
+        record_io.write_processed(processed.limit(2), out)
+    assert record_io.read_processed(spark, out).count() == processed.count()
 
 
 def test_taxonomy_json_round_trip(spark, scratch):
