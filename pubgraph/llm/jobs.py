@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubgraph.llm import bpe
+from pubgraph.llm import bpe, languages, quality
 from pubgraph.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from pubgraph.llm.licenses import scan_licenses
 from pubgraph.llm.mixing import mix_sources
@@ -61,3 +61,26 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(_table(spark, data_dir, "documents")).select(
         "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256")
     )
+
+
+def _part(parts: int) -> Column:
+    """A number below ``parts`` for each document, to hold some of them out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").filter(_part(5) != 0).select("doc_id", F.col("quality").alias("good"))
+    model = quality.train(documents.join(labels, "doc_id"))
+    scored = documents.select("doc_id", quality.statistics(F.col("text")).alias("values"))
+    scored = scored.select("doc_id", (_part(5) == 0).alias("held_out"), model.score(F.col("values")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name one."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.train(documents.filter(_part(4) != 2))
+    found = documents.select("doc_id", (_part(4) == 2).alias("held_out"), languages.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
