@@ -9,6 +9,7 @@ from pubgraph.llm import bpe, languages, quality
 from pubgraph.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from pubgraph.llm.licenses import scan_licenses
 from pubgraph.llm.mixing import mix_sources
+from pubgraph.llm.neighbours import nearest_vectors as find_nearest_vectors
 from pubgraph.llm.repeated_lines import drop_repeated_lines
 
 
@@ -84,3 +85,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.train(documents.filter(_part(4) != 2))
     found = documents.select("doc_id", (_part(4) == 2).alias("held_out"), languages.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return find_nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
