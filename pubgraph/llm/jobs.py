@@ -9,6 +9,7 @@ from pubgraph.llm import bpe, languages, quality
 from pubgraph.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from pubgraph.llm.licenses import scan_licenses
 from pubgraph.llm.mixing import mix_sources
+from pubgraph.llm.near_duplicates import near_duplicates as find_near_duplicates
 from pubgraph.llm.neighbours import nearest_vectors as find_nearest_vectors
 from pubgraph.llm.repeated_lines import drop_repeated_lines
 
@@ -91,3 +92,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return find_nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates; the document that names the class stays."""
+    classes = find_near_duplicates(_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
