@@ -70,7 +70,7 @@ def exact_duplicates(
     names = cut_lineage(_name(names, "names", bucket))
     # Neighbours become one string, an odd last name stays alone; an empty text has no name.
     while names.filter(F.size("names") > 1).limit(1).count():
-        pairs = F.transform(F.sequence(F.lit(1), F.size("names"), F.lit(2)), lambda i: F.array_join(F.slice("names", i, 2), ","))
+        pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(1)), F.lit(2)), lambda i: F.array_join(F.slice("names", i, 2), ","))
         several = _name(names.filter(F.size("names") > 1).withColumn("names", pairs), "names", bucket)
         names = cut_lineage(several.unionByName(names.filter(F.size("names") <= 1)))
     # Texts with equally many blocks were named in the same rounds, so their names compare.
