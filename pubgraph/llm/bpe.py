@@ -3,11 +3,11 @@
 A merge table cuts a piece of text into tokens by applying its merges in rank order. The
 same cut can be found from left to right: two tokens may stand side by side exactly when
 merging their joined bytes gives back these two tokens, and a cut in which all neighbours
-may stand side by side is the one that the merges make. The transducer follows every
-prefix of a token that may still be under way, together with the tokens before it that
-are not settled yet, and emits a token as soon as all these readings agree on it; no
-reading is longer than the longest token, which bounds the lookahead. Its deterministic
-states and transitions are worked out when a text first needs them, and kept.
+may stand side by side is the one that the merges make. So each position has one token that
+ends there in the cut of what was read so far. The transducer tells it after every byte. Its
+state is the set of tokens that may be under way, each with the token before it, which looks
+ahead by the longest token at most. States and transitions are worked out when a text first
+needs them, and kept. At the end of the piece, the last token leads back to the one before.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes the bytes of one piece at a time; see the module's text."""
 
-    MOST_TRANSITIONS = 500_000  # memory bound: beyond it the automaton is built anew
+    MOST_TRANSITIONS = 250_000  # memory bound: beyond it the automaton is built anew
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -59,11 +59,10 @@ class Transducer:
 
     def _reset(self) -> None:
         self.adjacent.trim()
-        # A reading: the bytes of the token under way, the token before it, unsettled tokens.
-        start = ((b"", b"", ()),)
+        start = ((b"", b""),)  # the bytes of the token under way, and the token before it
         self.states = [start]
         self.numbers = {start: 0}
-        self.transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.transitions: dict[int, tuple[int, bytes]] = {}
 
     def _merge_to_two(self, token: bytes) -> list[bytes]:
         """The parts that the merges, lowest rank first, have left before the last one."""
@@ -110,23 +109,21 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _step(self, state: int, byte: int) -> tuple[int, bytes]:
+        """The next state, and the token that ends with this byte."""
         readings, next_byte = [], BYTES[byte]
-        for under_way, before, unsettled in self.states[state]:
+        for under_way, before in self.states[state]:
             grown = under_way + next_byte
             if grown in self.prefixes:
-                readings.append((grown, before, unsettled))
+                readings.append((grown, before))
             if grown in self.ranks and self.adjacent[before, grown]:
-                complete = (b"", grown, (*unsettled, self.ranks[grown]))
-        readings.append(complete)  # every text has one cut, so one reading is complete
-        settled = os.path.commonprefix([unsettled for _, _, unsettled in readings]) if readings[0][2] else ()
-        if settled:
-            readings = [(under_way, before, unsettled[len(settled) :]) for under_way, before, unsettled in readings]
+                ending = grown
+        readings.append((b"", ending))
         target = tuple(readings)
         number = self.numbers.setdefault(target, len(self.states))
         if number == len(self.states):
             self.states.append(target)
-        found = self.transitions[state << 8 | byte] = (number, settled)
+        found = self.transitions[state << 8 | byte] = (number, ending)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -134,12 +131,15 @@ class Transducer:
             return [self.ranks[piece]]
         if len(self.transitions) > self.MOST_TRANSITIONS:
             self._reset()
-        ids: list[int] = []
-        state, known = 0, self.transitions.get
+        endings, state, known = [], 0, self.transitions.get
         for byte in piece:
-            state, settled = known(state << 8 | byte) or self._step(state, byte)
-            ids += settled
-        return ids + list(self.states[state][-1][2])  # the complete reading comes last
+            state, ending = known(state << 8 | byte) or self._step(state, byte)
+            endings.append(ending)
+        ids, end = [], len(piece)
+        while end:
+            ids.append(self.ranks[endings[end - 1]])
+            end -= len(endings[end - 1])
+        return ids[::-1]
 
 
 class Tokenizer:
@@ -200,5 +200,5 @@ def _encoder(name: str, ranks, pattern: str):
     if name not in _encoders:
         transducer = Transducer(ranks())
         _encoders.clear()
-        _encoders[name] = regex.compile(pattern).findall, Memo(lambda piece: transducer.encode(piece.encode()))
+        _encoders[name] = regex.compile(pattern).findall, Memo(lambda piece: transducer.encode(piece.encode()), 100_000)
     return _encoders[name]
