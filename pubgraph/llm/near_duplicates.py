@@ -8,9 +8,10 @@ A text only throws the darts that arrive before its coordinates are expected to
 the work follows the text and the signature added, not multiplied.
 
 Texts that agree in a band of coordinates share a bucket. Copies are grouped first, and one
-of them stands for all. Every text is compared with the first of its bucket. Where that
-leaves a bucket in several classes, its texts are compared across classes too, so no link
-is lost, while a large group of near copies costs one comparison a text.
+of them stands for all. Every text is compared with a central text of its buckets. Where
+that leaves a bucket in several classes, its texts are compared across classes too, so no
+link between classes is lost, while a large group of near copies costs about one comparison
+a text.
 """
 
 from __future__ import annotations
@@ -142,6 +143,35 @@ def _links(pairs: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
     return cut_lineage(pairs.join(left, "src").join(right, "dst").filter(alike).select("src", "dst"))
 
 
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Buckets with several texts: (id, bucket, n, centre, weight).
+
+    The centre of a bucket is its text that shares buckets with most others. In a group of
+    near copies that is the text from which most of them differ least.
+    """
+    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
+    members = cut_lineage(members.join(shared.filter("first < last").select("bucket", "n"), "bucket"))
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "id").groupBy("bucket").agg(
+        F.max("weight").alias("weight"), F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre")
+    )
+    return cut_lineage(members.join(centres, "bucket"))
+
+
+def _pairs(table: DataFrame, one: str, other: str) -> DataFrame:
+    pairs = table.select(F.greatest(one, other).alias("src"), F.least(one, other).alias("dst"))
+    return pairs.filter("src <> dst").distinct()
+
+
+def _classified(table: DataFrame, links: DataFrame, *names: str) -> DataFrame:
+    """Add for each id column the class that the links so far give it."""
+    labels = component_labels(links)
+    for name in names:
+        own = labels.select(F.col("id").alias(name), "rep")
+        table = table.join(own, name, "left").withColumn(f"{name}_class", F.coalesce("rep", name)).drop("rep")
+    return table
+
+
 def near_duplicates(
     documents: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -157,28 +187,22 @@ def near_duplicates(
     copies = signed.groupBy("words").agg(F.min("doc_id").alias("copy_of"))
     signed = cut_lineage(signed.join(copies, "words").select("doc_id", "copy_of", F.when(F.col("doc_id") == F.col("copy_of"), F.col("buckets")).alias("buckets")))
 
-    members = signed.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).filter("first < last")
-    members = cut_lineage(members.join(shared.drop("last"), "bucket"))
-
-    compared = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(compared, "doc_id")
+    members = _with_centres(signed.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
+    texts = documents.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
     cells = cut_lineage(texts.select(F.col("doc_id").alias("id"), all_cells(F.col("text"), words).alias("cells")))
-    links = _links(members.filter("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct(), cells, similarity)
-    labels = component_labels(links)
 
-    # Buckets that the first comparison leaves in several classes.
-    def labelled(table: DataFrame, name: str) -> DataFrame:
-        own = labels.select(F.col("id").alias(name), F.col("rep").alias("rep"))
-        return table.join(own, name, "left").withColumn(f"{name}_class", F.coalesce("rep", name)).drop("rep")
-
-    open_members = cut_lineage(labelled(labelled(members.filter("n > 2"), "id"), "first"))
-    apart = open_members.filter("id_class <> first_class").select("bucket", F.col("id").alias("src"), F.col("id_class").alias("src_class"))
-    others = open_members.filter("id <> first").select("bucket", F.col("id").alias("dst"), F.col("id_class").alias("dst_class"))
-    across = apart.join(others, "bucket").filter("src_class <> dst_class").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    more = _links(across.distinct(), cells, similarity)
-    if not more.isEmpty():
-        labels = component_labels(links.unionByName(more))
+    # First each text with one centre, which unites most classes.
+    best = members.groupBy("id").agg(F.max_by("centre", F.struct("weight", -F.col("centre"))).alias("centre"))
+    links = _links(_pairs(best, "id", "centre"), cells, similarity)
+    # Then, where a bucket is still in several classes, its texts with its centre ...
+    open_members = _classified(members, links, "id", "centre").filter("id_class <> centre_class")
+    links = cut_lineage(links.unionByName(_links(_pairs(open_members, "id", "centre"), cells, similarity)))
+    # ... and at last the texts that are apart from the centre with all others of the bucket.
+    placed = cut_lineage(_classified(members.filter("n > 2"), links, "id", "centre"))
+    apart = placed.filter("id_class <> centre_class").select("bucket", "id", "id_class")
+    others = placed.filter("id <> centre").select("bucket", F.col("id").alias("other"), F.col("id_class").alias("other_class"))
+    across = _pairs(apart.join(others, "bucket").filter("id_class <> other_class"), "id", "other")
+    labels = component_labels(links.unionByName(_links(across, cells, similarity)))
 
     labels = labels.select(F.col("id").alias("copy_of"), "rep")
     return signed.join(labels, "copy_of", "left").select("doc_id", F.coalesce("rep", "copy_of").alias("class_id"), "copy_of")
