@@ -48,7 +48,7 @@ def load_into_store(
         is_in, persons = is_in_job.result(), persons_job.result()
     new = Graph(cats, pubs, persons, is_in, is_author, submitted)
     _summaries(store, version, None, new, summaries)
-    store.commit(version, batch_id)
+    store.commit(version, batch_id, replaces=True)
     return new
 
 
@@ -70,16 +70,17 @@ def merge_into_store(
     categories: DataFrame | None = None,
     batch_id: int | None = None,
     summaries=None,
+    source: str = "",
 ) -> Graph:
     """Merge a batch that follows the stored records in load order; commit it atomically.
 
-    With a ``batch_id`` already committed, nothing is written: a replayed batch changes
+    With a ``batch_id`` of ``source`` already committed, nothing is written: a replayed batch changes
     nothing, and merging the same records again appends no edge. A failure before the
     commit leaves the previous version in place. ``summaries`` maps a table name to
     ``update(store, old_graph, new_graph)``; each such table is written into the same
     version, so it commits together with the graph.
     """
-    if batch_id is not None and store.has_batch(batch_id):
+    if batch_id is not None and store.has_batch(batch_id, source):
         return store.read()
     old = store.read()
     version = store.next_version()
@@ -110,5 +111,5 @@ def merge_into_store(
         (is_in, _), (persons, _) = is_in_job.result(), persons_job.result()
     new = Graph(cats, pubs, persons, is_in, is_author, submitted)
     _summaries(store, version, old, new, summaries)
-    store.commit(version, batch_id)
+    store.commit(version, batch_id, source=source)
     return new

@@ -26,7 +26,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("batch_id", T.LongType()),
-        T.StructField("last_batch_id", T.LongType()),
+        T.StructField("last_batches", T.MapType(T.StringType(), T.LongType())),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
@@ -36,9 +36,10 @@ COMMIT_SCHEMA = T.StructType(
 class GraphStore:
     """A stored graph with a single writer.
 
-    Batches are applied in increasing ``batch_id`` order (stream batches, chunks), so
-    every commit row carries the highest batch id applied so far and only the latest
-    row is ever read. Later commits by this object keep that state up to date.
+    The batches of one source (a stream, a chunked load) are applied in increasing
+    ``batch_id`` order. Every commit row carries the last batch of each source, so only
+    the latest row is ever read. A commit that replaces the whole graph forgets them: its
+    batches may be applied again. Later commits by this object keep that state up to date.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -46,7 +47,7 @@ class GraphStore:
         self.root = root.rstrip("/")
         self._loaded = False
         self._version: int | None = None
-        self._last_batch: int | None = None
+        self._last_batches: dict[str, int] = {}
         self._manifests: dict[int, dict[str, list[str]]] = {}
         self._pending: dict[int, dict[str, list[str]]] = {}
 
@@ -66,7 +67,7 @@ class GraphStore:
             if latest:
                 row = latest[0]
                 self._version = row["version"]
-                self._last_batch = row["last_batch_id"]
+                self._last_batches = dict(row["last_batches"] or {})
                 self._manifests[row["version"]] = dict(row["tables"] or {})
             self._loaded = True
 
@@ -83,10 +84,10 @@ class GraphStore:
     def next_version(self) -> int:
         return (self.current_version() or 0) + 1
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether batch ``batch_id`` (or a later one) was already committed."""
+    def has_batch(self, batch_id: int, source: str = "") -> bool:
+        """Whether batch ``batch_id`` of ``source`` (or a later one) was already committed."""
         self._load_log()
-        return self._last_batch is not None and batch_id <= self._last_batch
+        return batch_id <= self._last_batches.get(source, batch_id - 1)
 
     def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         version = self.current_version() if version is None else version
@@ -141,17 +142,19 @@ class GraphStore:
         self._pending.setdefault(version, {})[table] = folders
         return self.read_table(table)
 
-    def commit(self, version: int, batch_id: int | None = None) -> None:
+    def commit(self, version: int, batch_id: int | None = None, source: str = "", replaces: bool = False) -> None:
         """Make ``version`` the one readers see. Call only after all its tables are written."""
         self._load_log()
         tables = self._pending.pop(version, {})
-        last = self._last_batch if batch_id is None else max(batch_id, self._last_batch or batch_id)
+        last = {} if replaces else dict(self._last_batches)
+        if batch_id is not None:
+            last[source] = max(batch_id, last.get(source, batch_id))
         commit = self.spark.createDataFrame(
             [(version, batch_id, last, datetime.now(timezone.utc), tables)], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._version = version if self._version is None else max(self._version, version)
-        self._last_batch = last
+        self._last_batches = last
         self._manifests[version] = tables
 
     def write(self, graph: Graph, batch_id: int | None = None) -> int:
@@ -159,7 +162,7 @@ class GraphStore:
         version = self.next_version()
         for table, df in graph.tables().items():
             self.write_table(version, table, df)
-        self.commit(version, batch_id)
+        self.commit(version, batch_id, replaces=True)
         return version
 
     def compact(self) -> int | None:

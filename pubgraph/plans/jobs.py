@@ -50,8 +50,9 @@ def chunk_records(spark: SparkSession, data_dir: str, n_chunks: int = 3, n_recor
 
 def extract_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects of every page; the newest page's list is stored as the taxonomy file."""
-    rows = cut_lineage(tax.extract_headings(inputs.taxonomy_pages(spark, data_dir)))
-    tax.write_taxonomy(tax.newest_page_rows(rows), work_dir(spark, "taxonomy"))
+    pages = inputs.taxonomy_pages(spark, data_dir)
+    rows = cut_lineage(tax.extract_headings(pages))
+    tax.write_taxonomy(tax.newest_page_rows(rows, pages), work_dir(spark, "taxonomy"))
     return rows.select("page_id", "position", "code", "name")
 
 

@@ -8,8 +8,12 @@ second span stays part of the code. A page cut off mid-document ends where it st
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
+# A tag that a page cut off mid-document never closes.
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+
 BEFORE_SPAN, IN_SPAN, AFTER_SPAN = 0, 1, 2
 
 
@@ -71,7 +75,7 @@ def page_headings(html: str | None) -> list[tuple[str, str]]:
     if html is None:
         return []
     parser = HeadingParser()
-    parser.feed(html)
+    parser.feed(UNFINISHED_TAG.sub("", html))
     return parser.finish()
 
 
@@ -88,4 +92,5 @@ def headings_of_pages(batches):
                 out["position"].append(position)
                 out["code"].append(code)
                 out["name"].append(name)
-        yield pd.DataFrame(out)
+        if out["page_id"]:  # an empty frame has no column types
+            yield pd.DataFrame(out)

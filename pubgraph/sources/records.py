@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pubgraph.schemas import PROCESSED_COLUMNS, PROCESSED_RECORD, RAW_RECORD
@@ -23,12 +24,15 @@ def read_publications(spark: SparkSession, path: str) -> DataFrame:
     """Raw JSON Lines files with the raw record columns.
 
     ``report-no`` and ``journal-ref`` are accepted for ``report_no`` and ``journal_ref``.
-    A line that is not JSON gives a row without a DOI, which cleaning drops.
+    A broken line gives no record. Lines that state no ``seq`` are numbered in load order:
+    by file name, then by their place in the file.
     """
-    schema = RAW_RECORD
-    for hyphenated in HYPHENATED_FIELDS:
-        schema = schema.add(hyphenated, "string")
-    df = spark.read.schema(schema).json(path)
+    schema = StructType([*RAW_RECORD.fields, *[StructField(name, StringType()) for name in (*HYPHENATED_FIELDS, "_broken")]])
+    df = spark.read.schema(schema).option("columnNameOfCorruptRecord", "_broken").json(path)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    df = cut_lineage(df.withColumn("_place", place)).filter(F.col("_broken").isNull())
+    if not df.filter(F.col("seq").isNull()).isEmpty():
+        df = rank_by_key(df.drop("seq"), "_place", "seq")
     for hyphenated, plain in HYPHENATED_FIELDS.items():
         df = df.withColumn(plain, F.coalesce(F.col(plain), F.col(f"`{hyphenated}`")))
     return df.select(*[f.name for f in RAW_RECORD.fields])
@@ -115,5 +119,6 @@ def write_chunks(chunked: DataFrame, path: str) -> None:
         chunked.repartitionByRange("chunk_id", "seq")
         .sortWithinPartitions("chunk_id", "seq")
         .write.partitionBy("chunk_id")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .json(path)
     )

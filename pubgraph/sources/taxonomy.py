@@ -47,9 +47,9 @@ def extract_taxonomy(pages: DataFrame) -> DataFrame:
     return extract_headings(pages).select("page_id", "position", "code", "name")
 
 
-def newest_page_rows(headings: DataFrame) -> DataFrame:
-    """The headings of the page with the greatest ``fetched_at`` (then ``page_id``)."""
-    newest = headings.agg(
+def newest_page_rows(headings: DataFrame, pages: DataFrame) -> DataFrame:
+    """The headings of the page with the greatest ``fetched_at`` (then ``page_id``), if it has any."""
+    newest = pages.agg(
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
     return headings.join(F.broadcast(newest), "page_id", "left_semi")
@@ -82,8 +82,12 @@ def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed_body(body: F.Column) -> F.Column:
     """The body as an array of {code, name}, or null unless it is a JSON array of objects."""
-    parsed = F.from_json(body, TAXONOMY_ARRAY, {"mode": "PERMISSIVE"})
-    return F.when(F.ltrim(body).startswith("["), parsed)
+    # Between brackets, the body must be the only element: anything behind it shows.
+    only = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    value = F.when(F.size(only) == 1, F.get(only, F.lit(0)))
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    all_objects = F.forall(elements, lambda element: F.schema_of_variant(element).startswith("OBJECT"))
+    return F.when(F.coalesce(all_objects, F.lit(False)), F.from_json(F.to_json(value), TAXONOMY_ARRAY))
 
 
 def read_taxonomy_files(files: DataFrame) -> DataFrame:

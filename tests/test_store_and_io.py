@@ -52,7 +52,7 @@ def test_merge_in_order_equals_single_load(spark, scratch, golden_inputs):
 
 
 class BrokenStore(GraphStore):
-    def commit(self, version, batch_id=None):
+    def commit(self, version, batch_id=None, **options):
         raise RuntimeError("made-up failure before commit")
 
 
@@ -84,7 +84,7 @@ def test_processed_json_round_trip(spark, scratch, golden_inputs):
 
 def test_taxonomy_json_round_trip(spark, scratch):
     rows_ = tax.extract_headings(pages(spark))
-    tax.write_taxonomy(tax.newest_page_rows(rows_), f"{scratch}/tax")
+    tax.write_taxonomy(tax.newest_page_rows(rows_, pages(spark)), f"{scratch}/tax")
     back = tax.read_taxonomy(spark, f"{scratch}/tax").orderBy("position").collect()
     assert [(r.position, r.code, r.name) for r in back] == [
         (r.position, r.code, r.name) for r in rows_.orderBy("position").collect()
