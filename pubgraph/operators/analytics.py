@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pubgraph.operators.graph import Graph
-from pubgraph.session import broadcast_if_small
 
 PERSON_KEY = ["name", "last_name"]
 
@@ -95,7 +94,7 @@ def author_top_categories(g: Graph, lookups: DataFrame, k: int = 5) -> DataFrame
         .join(g.is_in, "doi")
         .groupBy(*PERSON_KEY, "code")
         .agg(F.count(F.lit(1)).alias("publications"))
-        .join(broadcast_if_small(g.categories.select("code", F.col("name").alias("category_name"))), "code")
+        .join(g.categories.select("code", F.col("name").alias("category_name")), "code")
     )
     top = _ranked(
         counts, PERSON_KEY, [F.desc("publications"), F.asc("category_name"), F.asc("code")], k
@@ -141,7 +140,7 @@ def _code_pairs(g: Graph) -> DataFrame:
 def top_category_pairs(g: Graph, k: int = 5) -> DataFrame:
     """The ``k`` ordered category pairs sharing most publications; same-named codes excluded."""
     counts = _code_pairs(g).groupBy("code1", "code2").agg(F.count(F.lit(1)).alias("commonPublications"))
-    names = broadcast_if_small(g.categories.select("code", "name"))
+    names = g.categories.select("code", "name")
     named = (
         counts.join(names.select(F.col("code").alias("code1"), F.col("name").alias("Category1")), "code1")
         .join(names.select(F.col("code").alias("code2"), F.col("name").alias("Category2")), "code2")
@@ -168,7 +167,6 @@ def category_pair_lift(g: Graph) -> DataFrame:
     """Observed over expected co-occurrence: shared * N / (n(code1) * n(code2))."""
     n_total = g.is_in.select("doi").distinct().count()
     per_code = g.is_in.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
-    per_code = broadcast_if_small(per_code)
     return (
         category_pair_counts(g)
         .join(per_code.select(F.col("code").alias("code1"), F.col("n").alias("n1")), "code1")

@@ -21,7 +21,7 @@ from pubgraph.operators.graph import (
     record_flags,
 )
 from pubgraph.operators.skew import hot_keys, join_unique_on_key
-from pubgraph.session import broadcast_if_small, cut_lineage
+from pubgraph.session import cut_lineage
 
 
 def first_admitted_seq(processed: DataFrame, categories: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def unknown_category_codes(processed: DataFrame, categories: DataFrame) -> DataF
     tokens = processed.filter(F.col("categories").isNotNull()).select(
         "seq", F.explode(F.array_distinct("categories")).alias("token")
     )
-    codes = broadcast_if_small(categories.select(F.col("code").alias("token")).distinct())
+    codes = categories.select(F.col("code").alias("token")).distinct()
     return (
         tokens.filter(F.col("token") != "")
         .join(codes, "token", "left_anti")

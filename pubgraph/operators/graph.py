@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubgraph.schemas import GRAPH_TABLES, PUBLICATION_PROPERTIES
-from pubgraph.session import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ def empty_graph(spark) -> Graph:
 
 
 def _codes(categories: DataFrame) -> DataFrame:
-    return broadcast_if_small(categories.select("code").distinct())
+    return categories.select("code").distinct()
 
 
 def known_category_tokens(processed: DataFrame, categories: DataFrame, *extra: str) -> DataFrame:

@@ -16,14 +16,11 @@ from pubgraph.session import cut_lineage
 # A key is hot when it holds at least this share of the rows, so at most
 # 1 / HOT_SHARE keys are hot and the broadcast hot-key set is bounded.
 HOT_SHARE = 0.002
-# Below this many rows a key is never treated as hot.
-HOT_MIN_ROWS = 5_000
 
 
-def hot_keys(keys: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``share`` of the rows (and ``min_rows``); at most 1/share of them."""
-    total = keys.count()
-    threshold = max(int(total * share), min_rows)
+def hot_keys(keys: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows ; at most 1 / share of them."""
+    threshold = keys.count() * share
     return (
         keys.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))

@@ -36,10 +36,7 @@ _CATEGORIES: dict[tuple[str, str], str] = {}
 
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category table of all taxonomy snapshots, stored once per Spark application.
-
-    It is small, and every later job counts it before broadcasting it.
-    """
+    """The category table of all taxonomy snapshots, stored once per Spark application."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _CATEGORIES:
         _CATEGORIES[key] = write_scratch(build_categories(taxonomy_pages(spark, data_dir)))

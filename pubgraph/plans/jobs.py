@@ -316,23 +316,24 @@ def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     return disambiguation.individuals(stored_graph(spark, data_dir))
 
 
-def _split_graphs(spark: SparkSession, data_dir: str) -> tuple[Graph, Graph]:
-    """Graphs of the records up to the median seq and of all records."""
+def _earlier_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph of the records up to the median seq."""
     m = lower_median_seq(inputs.paper_records(spark, data_dir))
-    cats = inputs.categories(spark, data_dir)
-    processed = inputs.processed(spark, data_dir)
-    earlier = load_into_store(GraphStore(spark, work_dir(spark, "graph")), processed.filter(F.col("seq") <= F.lit(m)), cats)
-    return earlier, stored_graph(spark, data_dir)
+    earlier = inputs.processed(spark, data_dir).filter(F.col("seq") <= F.lit(m))
+    return load_into_store(GraphStore(spark, work_dir(spark, "graph")), earlier, inputs.categories(spark, data_dir))
 
 
 def coauthor_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adamic-Adar scores, from the earlier half of the records, of new and control pairs."""
-    return links.predict_links(*_split_graphs(spark, data_dir))
+    """Pairs that the earlier half of the records suggests as later co-authors, with scores."""
+    return links.predict_links(_earlier_graph(spark, data_dir))
 
 
 def coauthor_link_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well earlier-network scores separate pairs that co-author later from controls."""
-    return links.paired_accuracy(*_split_graphs(spark, data_dir))
+    """How many predictions from the earlier half of the records the later half confirms."""
+    earlier = _earlier_graph(spark, data_dir)
+    predicted = cut_lineage(links.predict_links(earlier))
+    pairs = [cut_lineage(analytics.coauthor_pairs(g)) for g in (earlier, stored_graph(spark, data_dir))]
+    return links.prediction_quality(predicted, *pairs, persons=earlier.persons.count())
 
 
 def category_communities(spark: SparkSession, data_dir: str) -> DataFrame:

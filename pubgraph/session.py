@@ -1,4 +1,4 @@
-"""Session helpers: where jobs keep intermediate tables, and size-checked broadcasts."""
+"""Session helpers: where jobs keep intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A broadcast side must stay below this many rows; above it the join shuffles instead.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,10 +47,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     size estimates come from the files rather than compounding over loop rounds.
     """
     return df.sparkSession.read.parquet(write_scratch(df))
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` holds at most ``limit`` rows."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

@@ -76,7 +76,7 @@ def test_classifier_beats_baseline(spark, data_root):
 
 def test_topic_mixtures(spark, small_dir, small_graph):
     texts = learning.publication_texts(small_graph.publications, inputs.paper_records(spark, small_dir), small_graph.categories)
-    rows = learning.topic_mixtures(texts, k=4, max_iter=5).collect()
+    rows = learning.topic_mixtures(texts, k=4, passes=5).collect()
     assert len(rows) == small_graph.publications.count()
     for r in rows:
         assert abs(sum(r.weights) - 1.0) < 1e-6 and r.weights[r.topic] == max(r.weights)
@@ -85,7 +85,7 @@ def test_topic_mixtures(spark, small_dir, small_graph):
 def test_category_communities(small_graph):
     from pubgraph.operators.network import category_communities
 
-    rows = category_communities(small_graph, max_rounds=10).collect()
+    rows = category_communities(small_graph).collect()
     linked = {r.code for r in small_graph.is_in.select("code").distinct().collect()}
     assert {r.code for r in rows} == linked
     sizes = Counter(r.community for r in rows)

@@ -16,13 +16,13 @@ def skewed(spark, n=4000):
 
 def test_hot_keys_are_bounded(spark):
     big = skewed(spark)
-    assert [r.key for r in hot_keys(big.select("key"), "key", share=0.01, min_rows=10).collect()] == ["hot"]
+    assert [r.key for r in hot_keys(big.select("key"), "key", share=0.01).collect()] == ["hot"]
 
 
 def test_join_unique_on_key_matches_plain_join(spark):
     big = skewed(spark)
     small = big.groupBy("key").agg(F.min("seq").alias("first")).filter(F.col("key") != "k7")
-    hot = hot_keys(big.select("key"), "key", share=0.01, min_rows=10)
+    hot = hot_keys(big.select("key"), "key", share=0.01)
     for how in ["inner", "left"]:
         got = sorted(tuple(r) for r in join_unique_on_key(big, small, "key", how, hot=hot).collect())
         expected = sorted(tuple(r) for r in big.join(small, "key", how).collect())
