@@ -30,8 +30,6 @@ from pubgraph.llm.memo import Memo
 # Cuts a text into the pieces that are encoded separately, as published with the ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BYTES = [bytes((value,)) for value in range(256)]
-
 
 def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -46,23 +44,39 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes the bytes of one piece at a time; see the module's text."""
 
-    MOST_TRANSITIONS = 250_000  # memory bound: beyond it the automaton is built anew
+    MOST_TRANSITIONS = 400_000  # memory bound: beyond it the automaton is built anew
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._build_trie()
         self.halves = Memo(self._merge_to_two, len(ranks))
         self.left_of_border = Memo(lambda token: self._grow(token, -1), len(ranks))
         self.right_of_border = Memo(lambda token: self._grow(token, 0), len(ranks))
         self.adjacent = Memo(self._may_be_adjacent)
         self._reset()
 
+    def _build_trie(self) -> None:
+        """The tokens by their bytes: node 0 is the start, ``complete`` has the id that ends at a node."""
+        self.longer: list[dict[int, int]] = [{}]
+        self.complete: list[int | None] = [None]
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in token:
+                if byte not in self.longer[node]:
+                    self.longer[node][byte] = len(self.longer)
+                    self.longer.append({})
+                    self.complete.append(None)
+                node = self.longer[node][byte]
+            self.complete[node] = rank
+
     def _reset(self) -> None:
         self.adjacent.trim()
-        start = ((b"", b""),)  # the bytes of the token under way, and the token before it
+        start = ((0,), (None,))  # the nodes of the tokens under way, and the token before each
         self.states = [start]
         self.numbers = {start: 0}
-        self.transitions: dict[int, tuple[int, bytes]] = {}
+        self.transitions: dict[int, tuple[int, int]] = {}
 
     def _merge_to_two(self, token: bytes) -> list[bytes]:
         """The parts that the merges, lowest rank first, have left before the last one."""
@@ -88,13 +102,14 @@ class Transducer:
             rank = self.ranks[token]
             token = self.halves[token][side]
 
-    def _may_be_adjacent(self, pair: tuple[bytes, bytes]) -> bool:
+    def _may_be_adjacent(self, pair: tuple[int | None, int]) -> bool:
         """Whether no merge crosses the border before both tokens are complete."""
-        before, after = pair
+        after = self.tokens[pair[1]]
         if len(self.halves[after]) > 2:
             return False  # no merges lead to this token
-        if not before:
+        if pair[0] is None:
             return True
+        before = self.tokens[pair[0]]
         left, right = self.left_of_border[before], self.right_of_border[after]
         i = j = 0
         while True:
@@ -109,17 +124,20 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, bytes]:
+    def _step(self, state: int, byte: int) -> tuple[int, int]:
         """The next state, and the token that ends with this byte."""
-        readings, next_byte = [], BYTES[byte]
-        for under_way, before in self.states[state]:
-            grown = under_way + next_byte
-            if grown in self.prefixes:
-                readings.append((grown, before))
-            if grown in self.ranks and self.adjacent[before, grown]:
-                ending = grown
-        readings.append((b"", ending))
-        target = tuple(readings)
+        nodes, tokens_before = [], []
+        for node, before in zip(*self.states[state]):
+            grown = self.longer[node].get(byte)
+            if grown is None:
+                continue
+            if self.longer[grown]:
+                nodes.append(grown)
+                tokens_before.append(before)
+            token = self.complete[grown]
+            if token is not None and self.adjacent[before, token]:
+                ending = token
+        target = (*nodes, 0), (*tokens_before, ending)
         number = self.numbers.setdefault(target, len(self.states))
         if number == len(self.states):
             self.states.append(target)
@@ -137,8 +155,8 @@ class Transducer:
             endings.append(ending)
         ids, end = [], len(piece)
         while end:
-            ids.append(self.ranks[endings[end - 1]])
-            end -= len(endings[end - 1])
+            ids.append(endings[end - 1])
+            end -= self.lengths[ids[-1]]
         return ids[::-1]
 
 
