@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pubgraph.llm.memo import Memo
+from pubgraph.llm.memo import Memo, small_batches
 
 # Cuts a text into the pieces that are encoded separately, as published with the ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +44,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes the bytes of one piece at a time; see the module's text."""
 
-    MOST_TRANSITIONS = 400_000  # memory bound: beyond it the automaton is built anew
+    MOST_TRANSITIONS = 250_000  # memory bound: beyond it the automaton is built anew
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -174,7 +174,7 @@ class Tokenizer:
 
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             split, pieces = _encoder(name, lambda: ranks.value, pattern)
-            for texts in batches:
+            for texts in small_batches(batches):
                 rows, ends = [], [0]
                 for text in texts.to_pylist():
                     rows.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(text or ""))), np.int32))
@@ -193,7 +193,7 @@ class Tokenizer:
 
         def texts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = {rank: token for token, rank in ranks.value.items()}.__getitem__
-            for batch in batches:
+            for batch in small_batches(batches):
                 texts = []
                 for row in batch:
                     row = np.empty(0, np.int32) if row.values is None else row.values.to_numpy()

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubgraph.llm.memo import small_batches
 from pubgraph.session import cut_lineage
 
 UNDETERMINED = "und"
@@ -72,7 +73,7 @@ def _sum_counts(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             for lang, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "text"))):
                 totals[lang] = totals.get(lang, 0) + gram_counts(text)
         for lang, counts in totals.items():
@@ -110,7 +111,7 @@ def _trust(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     places = model.codes.shape[1]
 
     def right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             langs = batch.column("lang").to_pylist()
             hits = [(model.margins(gram_counts(text)) * model.codes[model.languages.index(lang)] > 0).astype(float) for lang, text in zip(langs, batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array([hit.tolist() for hit in hits], pa.list_(pa.float64()))], ["lang", "hits"])
@@ -128,7 +129,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     """
 
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_batches(batches):
             found = [
                 model.decode(model.margins(gram_counts(text))) if text and model.languages and any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
                 for text in texts.to_pylist()

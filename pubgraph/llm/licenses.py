@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pubgraph.llm.memo import small_batches
+
 # Phrases that count only where their words stand exactly, and their labels.
 EXACT_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -97,7 +99,7 @@ def scan_licenses(
 
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         searches = [Notice(phrase, label, chars_per_error) for phrase, label in notices.items()]
-        for texts in batches:
+        for texts in small_batches(batches):
             rows = []
             for text in texts.cast(pa.binary()).to_pylist():
                 split = (text or b"").translate(_WORD_BYTES).split()

@@ -1,8 +1,10 @@
-"""A bounded memo for per-word work inside a task."""
+"""What keeps the memory of a Python task small: bounded memos and small batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 
 
 class Memo(dict):
@@ -20,3 +22,10 @@ class Memo(dict):
     def trim(self) -> None:
         if len(self) > self.limit:
             self.clear()
+
+
+def small_batches(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows, few at a time, so that Python objects exist for few whole texts at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubgraph.llm.memo import Memo
+from pubgraph.llm.memo import Memo, small_batches
 from pubgraph.operators.components import component_labels
 from pubgraph.session import cut_lineage
 
@@ -103,7 +103,7 @@ def signatures(text: Column, n: int, bands: int, rows: int) -> Column:
 
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = _word_hashes()
-        for texts in batches:
+        for texts in small_batches(batches):
             keys, buckets, ends = [], [np.empty(0, np.int64)], [0]
             for text in texts.to_pylist():
                 words = _words(text)
@@ -123,7 +123,7 @@ def signatures(text: Column, n: int, bands: int, rows: int) -> Column:
 def all_cells(text: Column, n: int) -> Column:
     def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = _word_hashes()
-        for texts in batches:
+        for texts in small_batches(batches):
             cells = [word_cells(_words(text), hashes, n).view(np.int64) for text in texts.to_pylist()]
             hashes.trim()
             ends = np.cumsum([0, *map(len, cells)])

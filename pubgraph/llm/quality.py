@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubgraph.llm.memo import small_batches
 from pubgraph.session import cut_lineage
 
 BYTE_CLASSES = {
@@ -54,7 +55,7 @@ def statistics(text: Column) -> Column:
     """The STATISTICS of each whole text, in that order; a null text counts as empty."""
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_batches(batches):
             yield pa.array([_statistics_of(text or b"") for text in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
 
     computed.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
