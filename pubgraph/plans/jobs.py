@@ -99,22 +99,27 @@ def category_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- graph loading
 
 
-# Stored graph of each data folder, per Spark application: analytical jobs query the
-# graph stored by the first job that needed it instead of loading it again.
-_STORED_GRAPHS: dict[tuple[str, str], str] = {}
+# Stored graph of each state of the input files, per Spark application: analytical jobs
+# query the graph stored by the first job that needed it until records or pages change.
+_STORED_GRAPHS: dict[tuple, str] = {}
+
+
+def _graph_key(spark: SparkSession, data_dir: str) -> tuple:
+    return inputs.files_key(spark, data_dir, "paper_records", "taxonomy_pages")
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> Graph:
     """Load all records into a new stored graph and return its tables read from storage."""
+    key = _graph_key(spark, data_dir)  # taken first: files that arrive meanwhile change it
     store = GraphStore(spark, work_dir(spark, "graph"))
     graph = load_into_store(store, inputs.processed(spark, data_dir), inputs.categories(spark, data_dir))
-    _STORED_GRAPHS[(spark.sparkContext.applicationId, data_dir)] = store.root
+    _STORED_GRAPHS[key] = store.root
     return graph
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The stored graph of ``data_dir``, loaded on first use in this Spark application."""
-    root = _STORED_GRAPHS.get((spark.sparkContext.applicationId, data_dir))
+    """The stored graph of the present files of ``data_dir``, loaded on first use."""
+    root = _STORED_GRAPHS.get(_graph_key(spark, data_dir))
     if root is None:
         return build_graph(spark, data_dir)
     return GraphStore(spark, root).read()
