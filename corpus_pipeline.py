@@ -2,11 +2,15 @@
 
 ``run(spark, data_dir)`` applies the stages in order. Each stage takes the documents that the
 one before it kept, and its result is stored before the next one starts, so a lost executor
-costs a part of one stage at most.
+costs a part of one stage at most. Documents without a doc_id take part like all others, as
+if they had the largest ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,24 @@ from pubgraph.llm.repeated_lines import drop_repeated_lines
 from pubgraph.session import cut_lineage
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_every_doc_id(stage: Stage) -> Stage:
+    """``stage`` with numbers above all others in place of missing doc_ids while it runs."""
+
+    @wraps(stage)
+    def numbered(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        ids = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0)).alias("last"), F.count_if(F.isnull("doc_id")).alias("missing")).first()
+        if not ids["missing"]:
+            return stage(spark, docs, data_dir)
+        number = F.coalesce("doc_id", F.lit(ids["last"] + 1) + F.monotonically_increasing_id())
+        kept = stage(spark, cut_lineage(docs.withColumns({"_no_id": F.isnull("doc_id"), "doc_id": number})), data_dir)
+        return kept.withColumn("doc_id", F.when(~F.col("_no_id"), F.col("doc_id"))).drop("_no_id")
+
+    return numbered
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep texts in which one of the languages named in ``lang`` stands out.
 
@@ -26,6 +48,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.filter((found["lang"] != languages.UNDETERMINED) & (found["score"] > 0.5))
 
 
+@with_every_doc_id
 def drop_lines_of_others(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller doc_id holds; every document stays."""
     lines = drop_repeated_lines(docs)
@@ -33,11 +56,13 @@ def drop_lines_of_others(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return lines.select(*[changed.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])
 
 
+@with_every_doc_id
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of near duplicates."""
     return docs.join(near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
+@with_every_doc_id
 def take_source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and leave out documents so that each source has its share of the words."""
     taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
