@@ -48,7 +48,7 @@ class Notice:
         self.label = label
         self.errors = len(phrase) // chars_per_error
         self.reach = len(phrase) + self.errors
-        self.pattern = regex.compile(rf"(?b)\b(?:{regex.escape(phrase)}){{e<={self.errors}}}\b")
+        self.pattern = regex.compile(rf"(?e)\b(?:{regex.escape(phrase)}){{e<={self.errors}}}\b")
         ends = [len(phrase) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [phrase[a:b].encode() for a, b in zip(ends, ends[1:])]
 

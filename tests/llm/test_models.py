@@ -21,6 +21,12 @@ def test_licence_notices_with_typing_errors(spark):
     assert all(found[i]["n_exact"] == 0 and not found[i]["matches"] for i in (3, 4, 5))
 
 
+def test_a_misspelled_notice_in_front_of_a_correct_one(spark):
+    text = "all rights reservd by acme all rights reserved"  # made up for the test
+    found = spark.createDataFrame([(text,)], "text string").select(scan_licenses(F.col("text")).alias("found")).first()["found"]
+    assert [(match["first_word"], match["last_word"], match["errors"]) for match in found["matches"]] == [(0, 2, 1), (5, 7, 0)]
+
+
 def test_mix_comes_near_its_targets(documents):
     rng = random.Random(1)
     docs = documents(*[(i, "w " * rng.randint(0, 40), "en", rng.choice("aaaaabc")) for i in range(600)], (600, None, "en", None), (601, "a b", None, None))
