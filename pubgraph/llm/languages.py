@@ -83,15 +83,21 @@ def _sum_counts(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
-def train(documents: DataFrame, most_documents: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
+def train(documents: DataFrame, texts_per_language: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``, rows with a null in either left out.
 
-    About ``most_documents`` rows take part, drawn by a hash of their text. The model holds
-    a few numbers for each language and 3-gram bucket; only these reach the driver.
+    All texts of a language take part, or about ``texts_per_language``, drawn by a hash of
+    the text, if it has more; so a rare language is learned beside any number of others. The
+    model holds a few numbers for each language and 3-gram bucket; only these and the sizes
+    of the languages reach the driver.
     """
     labelled = documents.select("text", "lang").dropna()
-    share = min(1.0, most_documents / max(1, documents.filter(F.col("lang").isNotNull()).count()))
-    labelled = cut_lineage(labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000)))
+    large = labelled.groupBy("lang").count().filter(F.col("count") > texts_per_language).collect()
+    if large:
+        shares = F.create_map(*[F.lit(x) for row in large for x in (row["lang"], texts_per_language / row["count"])])
+        share = F.coalesce(F.try_element_at(shares, F.col("lang")), F.lit(1.0))
+        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = cut_lineage(labelled)
     rows = _sum_counts(labelled).collect()
     languages = sorted({row["lang"] for row in rows})
     counts = np.zeros((len(languages), GRAM_BUCKETS))

@@ -52,6 +52,12 @@ def test_languages_of_held_out_texts(documents):
     assert [found[i] for i in range(6)] == [*sounds, "und", "und", "und"]
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(documents):
+    common = [(i, f"sch ung er {i}", "bb") for i in range(400)]  # made-up languages
+    model = languages.train(documents(*common, (400, "ka lo mi", "aa"), (401, "lo ka", "aa")), texts_per_language=2)
+    assert "aa" in model.languages
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
