@@ -1,17 +1,12 @@
-"""Nearest vectors by cosine, with multiprobe p-stable hashing.
+"""Nearest vectors by cosine.
 
 Vectors and queries are dealt to blocks, and every block of vectors meets every block of
-queries in a task of its own. There, each table hashes a vector by projections on normal
-(2-stable) random directions, cut into slots of equal width. A query visits the buckets of
-a table in the order of their estimated success, which falls with the distance from the
-query's own projections to the bucket's slots. The candidates of all tables are merged and
-ranked by their exact cosine.
+queries in a task of its own, which compares all their pairs. So no neighbour is missed,
+also where vectors are nearly orthogonal and hashing could not tell near ones from others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,61 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-@dataclass(frozen=True)
-class Hashing:
-    """``visited`` is the share of a block's vectors that the probes of a query reach.
-
-    Neighbours that are hardly nearer than any other vector need a large share; raise it
-    when the recall against an exact search of a few queries is too low.
-    """
-
-    tables: int = 2
-    projections: int = 32
-    width: float = 0.5
-    visited: float = 0.35
-    seed: int = 5
-
-
-class Table:
-    def __init__(self, units: np.ndarray, width: float, projections: int, rng: np.random.Generator):
-        self.directions = rng.normal(size=(units.shape[1], projections))
-        self.offsets = rng.uniform(0, width, projections)
-        slots, bucket = np.unique(np.floor(self.project(units) / width), axis=0, return_inverse=True)
-        self.low, self.width = slots * width, width
-        self.members = np.argsort(bucket.ravel(), kind="stable")
-        self.ends = np.concatenate([[0], np.cumsum(np.bincount(bucket.ravel(), minlength=len(slots)))])
-
-    def project(self, units: np.ndarray) -> np.ndarray:
-        return units @ self.directions + self.offsets
-
-    def probe(self, unit: np.ndarray, rows: int) -> np.ndarray:
-        """Rows in the buckets most likely to hold neighbours, until ``rows`` are found."""
-        at = self.project(unit)
-        outside = np.maximum(self.low - at, at - self.low - self.width).clip(0)
-        order = np.einsum("ij,ij->i", outside, outside).argsort()
-        sizes = np.diff(self.ends)[order].cumsum()
-        probed = order[: np.searchsorted(sizes, rows) + 1]
-        return np.concatenate([self.members[self.ends[bucket] : self.ends[bucket + 1]] for bucket in probed])
+QUERIES_AT_ONCE = 64
+ROUNDING = 1e-9  # more than the cosines of a matrix product can be off
 
 
-def _search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, hashing: Hashing) -> pd.DataFrame:
+def _search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     found = []
     if len(vectors) and len(queries):
         ids, rows = vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]).astype(float)
-        lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
-        rng = np.random.default_rng(hashing.seed)
-        tables = [Table(rows / lengths[:, None], hashing.width, hashing.projections, rng) for _ in range(hashing.tables)]
-        reach = max(100 * k, int(hashing.visited * len(ids) / hashing.tables))
-        for query_id, query in zip(queries["query_id"], queries["embedding"]):
-            query = np.asarray(query, float)
-            length = np.sqrt(query @ query)
-            near = np.zeros(len(ids), bool)
-            for table in tables:
-                near[table.probe(query / length, reach)] = True
-            near = np.flatnonzero(near & (ids != query_id))
-            scores = rows[near] @ query / (lengths[near] * length)
-            best = np.lexsort((ids[near], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
+        rows /= np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+        asked = np.stack(queries["embedding"]).astype(float)
+        asked /= np.sqrt(np.einsum("ij,ij->i", asked, asked))[:, None]
+        for start in range(0, len(asked), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            for query_id, query, cosines in zip(queries["query_id"].iloc[some], asked[some], asked[some] @ rows.T):
+                cosines[ids == query_id] = -np.inf
+                least = np.partition(cosines, -k)[-k] if k < len(ids) else -np.inf
+                near = np.flatnonzero((cosines >= least - ROUNDING) & (ids != query_id))
+                # Summed row by row, equal vectors get equal scores.
+                scores = np.einsum("ij,j->i", rows[near], query)
+                best = np.lexsort((ids[near], -scores))[:k]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
@@ -81,11 +42,10 @@ def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    hashing: Hashing = Hashing(),
     vectors_per_block: int = 16_384,
     queries_per_block: int = 1_024,
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query.
+    """(query_id, rank, vec_id, score): the ``k`` nearest vectors of each query.
 
     Both tables have vec_id and embedding; a query never finds its own vec_id. Of equally
     near vectors the smaller vec_id comes first. Vectors that are null, empty or zero, or
@@ -108,7 +68,7 @@ def nearest_vectors(
     found = (
         rows.groupBy(*task)
         .cogroup(asked.groupBy(*task))
-        .applyInPandas(lambda block, questions: _search(block, questions, k, hashing), "query_id bigint, vec_id bigint, score double")
+        .applyInPandas(lambda block, questions: _search(block, questions, k), "query_id bigint, vec_id bigint, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

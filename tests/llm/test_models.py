@@ -72,6 +72,16 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert right >= 0.9 * 25 and found[0][0] == 200
 
 
+def test_no_nearest_vector_is_missed(spark):
+    units = np.random.default_rng(4).normal(size=(3_000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, unit.tolist()) for i, unit in enumerate(units)], "vec_id bigint, embedding array<double>")
+    found = {(row["query_id"], row["rank"]): row["vec_id"] for row in nearest_vectors(vectors, vectors.filter("vec_id < 100")).collect()}
+    cosines = units[:100] @ units.T
+    np.fill_diagonal(cosines, -1)
+    assert found == {(i, rank + 1): j for i, row in enumerate(cosines) for rank, j in enumerate(np.argsort(-row)[:5])}
+
+
 @pytest.mark.parametrize("kinds", [(0, 1), (1,)])
 def test_quality_rules_tell_junk_from_prose(documents, kinds):
     texts = {1: "Some calm words stand here, line by line.\nThey end well.", 0: "BUY### NOW$$$ | BUY### | "}
