@@ -12,6 +12,7 @@ from pubgraph.llm.mixing import mix_sources
 from pubgraph.llm.near_duplicates import near_duplicates as find_near_duplicates
 from pubgraph.llm.neighbours import nearest_vectors as find_nearest_vectors
 from pubgraph.llm.repeated_lines import drop_repeated_lines
+from pubgraph.llm.resampling import resample
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates; the document that names the class stays."""
     classes = find_near_duplicates(_table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents so that they are distributed like the benchmark texts."""
+    drawn = resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
