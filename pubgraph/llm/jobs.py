@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pubgraph.llm import bpe, languages, quality
 from pubgraph.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
+from pubgraph.llm.lexical_search import build_index, search
 from pubgraph.llm.licenses import scan_licenses
 from pubgraph.llm.mixing import mix_sources
 from pubgraph.llm.near_duplicates import near_duplicates as find_near_duplicates
 from pubgraph.llm.neighbours import nearest_vectors as find_nearest_vectors
 from pubgraph.llm.repeated_lines import drop_repeated_lines
 from pubgraph.llm.resampling import resample
+from pubgraph.llm.simhash import simhash_components
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +107,13 @@ def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a twentieth of the documents so that they are distributed like the benchmark texts."""
     drawn = resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the smallest doc_id among its near duplicates."""
+    return simhash_components(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with the words of each benchmark item."""
+    return search(build_index(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark"))
