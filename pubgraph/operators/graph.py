@@ -74,16 +74,18 @@ def upsert_publications(old: DataFrame | None, processed: DataFrame, categories:
 
     Its nulls erase older values; ``update_date`` plays no part in the choice.
     """
-    new = admitted_publication_rows(processed, categories)
-    if old is not None:
-        props = F.struct(*PUBLICATION_PROPERTIES).alias("props")
-        both = old.select("doi", props, "seq", "first_seq").unionByName(new)
-        new = both.groupBy("doi").agg(
-            F.max_by("props", "seq").alias("props"),
-            F.max("seq").alias("seq"),
-            F.min("first_seq").alias("first_seq"),
-        )
-    return _publication_columns(new)
+    new = _publication_columns(admitted_publication_rows(processed, categories))
+    return new if old is None else latest_publications(old.unionByName(new))
+
+
+def latest_publications(changes: DataFrame) -> DataFrame:
+    """One row per DOI of several: the properties with the largest ``seq``, the smallest ``first_seq``."""
+    latest = changes.groupBy("doi").agg(
+        F.max_by(F.struct(*PUBLICATION_PROPERTIES), "seq").alias("props"),
+        F.max("seq").alias("seq"),
+        F.min("first_seq").alias("first_seq"),
+    )
+    return _publication_columns(latest)
 
 
 def link_categories(processed: DataFrame, categories: DataFrame) -> DataFrame:
@@ -152,25 +154,6 @@ def load_graph(processed: DataFrame, categories: DataFrame) -> Graph:
     )
 
 
-def merge_batch(graph: Graph, processed: DataFrame, categories: DataFrame | None = None) -> Graph:
-    """Merge a batch whose records all follow the graph's records in load order.
-
-    Publications take the batch's later admitted values and keep the older ``first_seq``;
-    edges are unions, so merging the same batch twice changes nothing. A record in the
-    batch attaches its authors to a DOI admitted before the batch.
-    """
-    if categories is None:
-        categories = graph.categories
-    else:
-        categories = upsert_category_table(graph.categories, categories)
-    publications = upsert_publications(graph.publications, processed, categories)
-    is_author = graph.is_author.unionByName(link_authors(processed, publications)).distinct()
-    persons = persons_of(is_author)
-    submitted = graph.submitted.unionByName(link_submitters(processed, publications, persons)).distinct()
-    is_in = graph.is_in.unionByName(link_categories(processed, categories)).distinct()
-    return Graph(categories, publications, persons, is_in, is_author, submitted)
-
-
 def upsert_category_table(old: DataFrame, new: DataFrame) -> DataFrame:
     """New names replace old ones by code; codes missing from ``new`` are kept."""
     return old.join(new.select("code"), "code", "left_anti").select("code", "name").unionByName(

@@ -1,10 +1,10 @@
 """Loading records into a stored graph, at once or batch by batch.
 
 A first load writes every table whole, in dependency order, each computed from the
-stored copy of the tables before it. A merge rewrites only the publications (whose
-properties change) and appends to each edge table the edges it did not hold yet: new
+stored copy of the tables before it. A merge rewrites none: it appends the publications
+that the batch changed, and to each edge table the edges it did not hold yet. New
 edges are found by an anti join against the old edges of the batch's DOIs only, so
-the work of a merge follows the batch, apart from one filtered scan per edge table.
+the work of a merge follows the batch, apart from one filtered scan per table.
 Tables that do not depend on each other are written by concurrent Spark jobs.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pubgraph.operators.graph import (
     Graph,
@@ -24,11 +25,7 @@ from pubgraph.operators.graph import (
     upsert_publications,
 )
 from pubgraph.operators.store import GraphStore
-
-
-def _summaries(store: GraphStore, version: int, old: Graph | None, new: Graph, summaries) -> None:
-    for name, update in (summaries or {}).items():
-        store.write_table(version, name, update(store, old, new))
+from pubgraph.session import cut_lineage
 
 
 def load_into_store(
@@ -47,7 +44,8 @@ def load_into_store(
         )
         is_in, persons = is_in_job.result(), persons_job.result()
     new = Graph(cats, pubs, persons, is_in, is_author, submitted)
-    _summaries(store, version, None, new, summaries)
+    for name, summary in (summaries or {}).items():
+        store.write_table(version, name, summary(is_author))
     store.commit(version, batch_id, replaces=True)
     return new
 
@@ -76,12 +74,13 @@ def merge_into_store(
 
     With a ``batch_id`` of ``source`` already committed, nothing is written: a replayed batch changes
     nothing, and merging the same records again appends no edge. A failure before the
-    commit leaves the previous version in place. ``summaries`` maps a table name to
-    ``update(store, old_graph, new_graph)``; each such table is written into the same
-    version, so it commits together with the graph.
+    commit leaves the previous version in place. ``summaries`` maps a table name to a
+    function of new authorship edges; its rows are appended to that table in the same
+    version, so they commit together with the graph.
     """
     if batch_id is not None and store.has_batch(batch_id, source):
         return store.read()
+    processed = cut_lineage(processed)  # cleaned once for all tables
     old = store.read()
     version = store.next_version()
     if categories is None:
@@ -97,7 +96,9 @@ def merge_into_store(
             "is_in",
             new_rows(link_categories(processed, cats), old.is_in, ["doi", "code"], ["doi"]),
         )
-        pubs = store.write_table(version, "publications", upsert_publications(old.publications, processed, cats))
+        earlier = store.first_seqs().join(processed.select("doi").distinct(), "doi", "left_semi")
+        all_pubs, changed = store.append_table(version, "publications", upsert_publications(None, processed, cats))
+        pubs = earlier.unionByName(changed.select("doi", "first_seq")).groupBy("doi").agg(F.min("first_seq").alias("first_seq"))
         is_author, author_delta = store.append_table(
             version, "is_author", new_rows(link_authors(processed, pubs), old.is_author, edge, ["doi"])
         )
@@ -109,7 +110,8 @@ def merge_into_store(
             version, "submitted", new_rows(link_submitters(processed, pubs, known_people), old.submitted, edge, ["doi"])
         )
         (is_in, _), (persons, _) = is_in_job.result(), persons_job.result()
-    new = Graph(cats, pubs, persons, is_in, is_author, submitted)
-    _summaries(store, version, old, new, summaries)
+    new = Graph(cats, all_pubs, persons, is_in, is_author, submitted)
+    for name, summary in (summaries or {}).items():
+        store.append_table(version, name, summary(author_delta))
     store.commit(version, batch_id, source=source)
     return new

@@ -5,8 +5,10 @@ its rows at that version. A write puts new, uniquely named folders under ``v=<n>
 only then appends the commit row, so readers see either the old or the new complete
 graph; a write that fails half-way leaves folders that no manifest names, and a retry
 writes fresh ones instead of replacing them. A merge can therefore
-add a delta folder of new edges to a table instead of rewriting it, and ``compact``
-folds a table's folders back into one. Nothing is overwritten in place while being read.
+add a delta folder to a table instead of rewriting it, and ``compact`` folds a table's
+folders back into one. For edges and persons a delta holds new rows. For publications it
+holds what the batch changed, and readers get the latest row of each DOI. Nothing is
+overwritten in place while being read.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pubgraph.operators.graph import Graph, empty_graph
+from pubgraph.operators.graph import Graph, empty_graph, latest_publications
 from pubgraph.schemas import GRAPH_TABLES
 
 COMMIT_SCHEMA = T.StructType(
@@ -95,9 +97,10 @@ class GraphStore:
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         paths = [f"{self.root}/{f}" for f in folders]
-        if table in GRAPH_TABLES:
-            return self.spark.read.schema(GRAPH_TABLES[table]).parquet(*paths)
-        return self.spark.read.parquet(*paths)
+        if table not in GRAPH_TABLES:
+            return self.spark.read.parquet(*paths)
+        rows = self.spark.read.schema(GRAPH_TABLES[table]).parquet(*paths)
+        return latest_publications(rows) if table == "publications" and len(paths) > 1 else rows
 
     def read_table(self, table: str, version: int | None = None) -> DataFrame:
         folders = self.manifest(version).get(table)
@@ -112,6 +115,13 @@ class GraphStore:
             return empty_graph(self.spark)
         return Graph(**{t: self.read_table(t, version) for t in GRAPH_TABLES})
 
+    def first_seqs(self) -> DataFrame:
+        """(doi, first_seq) of all stored changes to publications; a DOI's smallest one counts."""
+        paths = [f"{self.root}/{folder}" for folder in self.manifest().get("publications", [])]
+        schema = GRAPH_TABLES["publications"]
+        changes = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return changes.select("doi", "first_seq")
+
     def _write_folder(self, version: int, table: str, df: DataFrame, suffix: str) -> str:
         """Write into a new folder of its own; a failed attempt's folder is simply never named."""
         if table in GRAPH_TABLES:

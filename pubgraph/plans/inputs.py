@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pubgraph.operators.clean import clean_publications
 from pubgraph.operators.graph import Graph, load_graph
+from pubgraph.sources.outputs import files_state
 from pubgraph.sources.records import read_paper_records
 from pubgraph.sources.taxonomy import build_categories
 from pubgraph.session import write_scratch
@@ -32,26 +32,13 @@ def author_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "author_lookups"))
 
 
-def files_key(spark: SparkSession, data_dir: str, *names: str) -> tuple:
-    """Changes whenever a file of these tables is added, removed or rewritten.
-
-    Only names, sizes and times are listed; no file is opened.
-    """
-    key = [spark.sparkContext.applicationId]
-    for name in names:
-        files = spark.read.format("binaryFile").load(table_path(data_dir, name))
-        one = F.xxhash64("path", "modificationTime", "length")
-        key += [table_path(data_dir, name), *files.agg(F.count(one), F.bit_xor(one)).first()]
-    return tuple(key)
-
-
 # Category table of each state of the taxonomy pages, per Spark application.
-_CATEGORIES: dict[tuple, str] = {}
+_CATEGORIES: dict[tuple[str, str], str] = {}
 
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table of all taxonomy snapshots, stored once until the pages change."""
-    key = files_key(spark, data_dir, "taxonomy_pages")
+    key = spark.sparkContext.applicationId, files_state(spark, table_path(data_dir, "taxonomy_pages"))
     if key not in _CATEGORIES:
         _CATEGORIES[key] = write_scratch(build_categories(taxonomy_pages(spark, data_dir)))
     return spark.read.parquet(_CATEGORIES[key])

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubgraph.operators import analytics, audit, disambiguation, learning, links, network, similarity
+from pubgraph.operators.changes import PublicationLog, cleaned_with_delivery
+from pubgraph.operators.changes import graph_changes as changes_by_delivery
 from pubgraph.operators.clean import authors_and_submitter, comment_counts, normalized_titles
 from pubgraph.operators.graph import Graph
 from pubgraph.operators.graph import clear_graph as empty_tables
 from pubgraph.operators.loading import load_into_store, merge_into_store
 from pubgraph.operators.store import GraphStore
 from pubgraph.plans import inputs
+from pubgraph.schemas import GRAPH_TABLES
 from pubgraph.session import cut_lineage, work_dir
+from pubgraph.sources import outputs
 from pubgraph.sources import records as record_io
 from pubgraph.sources import taxonomy as tax
 
@@ -20,9 +24,14 @@ from pubgraph.sources import taxonomy as tax
 
 
 def clean_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every record with a DOI, store the result as JSON Lines and read it back."""
-    out = work_dir(spark, "processed")
+    """Clean every record with a DOI, store the result as JSON Lines and read it back.
+
+    The result replaces the one before: ``outputs.current(spark, f"processed records of
+    {data_dir}")`` tells its path to later sessions.
+    """
+    out = outputs.new_folder(spark, "processed")
     record_io.write_processed(inputs.processed(spark, data_dir), out)
+    outputs.publish(spark, f"processed records of {data_dir}", out)
     return record_io.read_processed(spark, out)
 
 
@@ -49,18 +58,31 @@ def chunk_records(spark: SparkSession, data_dir: str, n_chunks: int = 3, n_recor
 
 
 def extract_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subjects of every page; the newest page's list is stored as the taxonomy file."""
+    """Subjects of every page; the newest page's list replaces the stored taxonomy file.
+
+    ``outputs.current(spark, f"taxonomy of {data_dir}")`` tells its path to later sessions.
+    """
     pages = inputs.taxonomy_pages(spark, data_dir)
     rows = cut_lineage(tax.extract_headings(pages))
-    tax.write_taxonomy(tax.newest_page_rows(rows, pages), work_dir(spark, "taxonomy"))
+    out = outputs.new_folder(spark, "taxonomy")
+    tax.write_taxonomy(tax.newest_page_rows(rows, pages), out)
+    outputs.publish(spark, f"taxonomy of {data_dir}", out)
     return rows.select("page_id", "position", "code", "name")
 
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories from all snapshots, stored as the category table of a new graph."""
-    store = GraphStore(spark, work_dir(spark, "graph"))
-    empty = inputs.processed(spark, data_dir).limit(0)
-    load_into_store(store, empty, inputs.categories(spark, data_dir))
+    """Categories from all snapshots, stored as the category table of the lasting graph."""
+    found = outputs.current(spark, graph_name(data_dir))
+    store = GraphStore(spark, found["path"] if found else outputs.new_folder(spark, "graph"))
+    version = store.next_version()
+    for table in GRAPH_TABLES:
+        if table == "categories":
+            store.write_table(version, table, inputs.categories(spark, data_dir))
+        else:
+            store.keep_table(version, table)
+    store.commit(version)
+    if not found:
+        outputs.publish(spark, graph_name(data_dir), store.root)
     return store.read_table("categories")
 
 
@@ -99,30 +121,38 @@ def category_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- graph loading
 
 
-# Stored graph of each state of the input files, per Spark application: analytical jobs
-# query the graph stored by the first job that needed it until records or pages change.
-_STORED_GRAPHS: dict[tuple, str] = {}
+def graph_name(data_dir: str) -> str:
+    """The name under which every session finds the stored graph of a data folder."""
+    return f"graph of {data_dir.rstrip('/')}"
+
 
+# Where the graph of each state of the input files is stored, so that it is looked up once.
+_STORED_GRAPHS: dict[str, str] = {}
 
-def _graph_key(spark: SparkSession, data_dir: str) -> tuple:
-    return inputs.files_key(spark, data_dir, "paper_records", "taxonomy_pages")
+
+def _graph_state(spark: SparkSession, data_dir: str) -> str:
+    return outputs.files_state(spark, *[inputs.table_path(data_dir, name) for name in ("paper_records", "taxonomy_pages")])
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """Load all records into a new stored graph and return its tables read from storage."""
-    key = _graph_key(spark, data_dir)  # taken first: files that arrive meanwhile change it
-    store = GraphStore(spark, work_dir(spark, "graph"))
+    """Load all records into a new stored graph, which replaces the one before for all sessions."""
+    state = _graph_state(spark, data_dir)  # taken first: files that arrive meanwhile change it
+    store = GraphStore(spark, outputs.new_folder(spark, "graph"))
     graph = load_into_store(store, inputs.processed(spark, data_dir), inputs.categories(spark, data_dir))
-    _STORED_GRAPHS[key] = store.root
+    outputs.publish(spark, graph_name(data_dir), store.root, state)
+    _STORED_GRAPHS[state] = store.root
     return graph
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The stored graph of the present files of ``data_dir``, loaded on first use."""
-    root = _STORED_GRAPHS.get(_graph_key(spark, data_dir))
-    if root is None:
-        return build_graph(spark, data_dir)
-    return GraphStore(spark, root).read()
+    """The lasting graph of ``data_dir``, loaded anew if its files have changed since."""
+    state = _graph_state(spark, data_dir)
+    if state not in _STORED_GRAPHS:
+        found = outputs.current(spark, graph_name(data_dir))
+        if not found or found["state"] != state:
+            return build_graph(spark, data_dir)
+        _STORED_GRAPHS[state] = found["path"]
+    return GraphStore(spark, _STORED_GRAPHS[state]).read()
 
 
 def record_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +219,14 @@ def load_graph_by_chunks(spark: SparkSession, data_dir: str, n_records: int = 50
 
 
 def clear_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the graph, then store an emptied version of all six tables; row counts."""
-    store = GraphStore(spark, work_dir(spark, "graph"))
-    graph = load_into_store(store, inputs.processed(spark, data_dir), inputs.categories(spark, data_dir))
+    """Store an emptied version of all six tables of the lasting graph; row counts.
+
+    Jobs that need the graph afterwards load it anew.
+    """
+    graph = stored_graph(spark, data_dir)
+    store = GraphStore(spark, _STORED_GRAPHS.pop(_graph_state(spark, data_dir)))
     store.write(empty_tables(graph))
+    outputs.publish(spark, graph_name(data_dir), store.root, "cleared")
     return store.row_counts()
 
 
@@ -200,6 +234,24 @@ def graph_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.graph_checks(build_graph(spark, data_dir))
 
 
+def graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery changed in the graph, for copies that follow it."""
+    return changes_by_delivery(inputs.paper_records(spark, data_dir), inputs.categories(spark, data_dir))
+
+
+def publication_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the publications' changes, early and late records one after the other; every state with its time."""
+    raw, cats = inputs.paper_records(spark, data_dir), inputs.categories(spark, data_dir)
+    log = PublicationLog(spark, outputs.new_folder(spark, "publication-log"))
+    processed = cut_lineage(cleaned_with_delivery(raw))
+    half = F.col("delivery") <= F.lit(processed.agg(F.percentile_approx("delivery", 0.5)).first()[0])
+    for batch_id, part in enumerate((half, ~half)):
+        log.append(processed.filter(part), cats, batch_id)
+    log.compact()
+    outputs.publish(spark, f"publication log of {data_dir}", log.store.root)
+    return log.history()
+
+
 # ---------------------------------------------------------------- analytics
 
 

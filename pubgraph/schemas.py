@@ -95,12 +95,3 @@ GRAPH_TABLES = {
     "is_author": IS_AUTHOR,
     "submitted": SUBMITTED,
 }
-
-TAXONOMY_ROW = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("name", T.StringType()),
-    ]
-)

@@ -28,10 +28,6 @@ TAXONOMY_ARRAY = T.ArrayType(
 )
 
 
-def read_taxonomy_pages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def extract_headings(pages: DataFrame) -> DataFrame:
     """(page_id, fetched_at, position, code, name) for every subject heading of every page.
 

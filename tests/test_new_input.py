@@ -15,7 +15,7 @@ def test_stored_graph_follows_new_records_and_pages(spark, small_dir, tmp_path):
     pages.filter(first_page).write.parquet(f"{folder}/taxonomy_pages.parquet")
 
     before = jobs.stored_graph(spark, folder).publications.count()
-    assert len({jobs._graph_key(spark, folder) for _ in range(2)}) == 1  # unchanged files keep the graph
+    assert len({jobs._graph_state(spark, folder) for _ in range(2)}) == 1  # unchanged files keep the graph
     codes = inputs.categories(spark, folder).count()
 
     records.filter(F.col("seq") > half).write.mode("append").parquet(f"{folder}/paper_records.parquet")
