@@ -96,7 +96,7 @@ def merge_into_store(
             "is_in",
             new_rows(link_categories(processed, cats), old.is_in, ["doi", "code"], ["doi"]),
         )
-        earlier = store.first_seqs().join(processed.select("doi").distinct(), "doi", "left_semi")
+        earlier = store.publication_changes().select("doi", "first_seq").join(processed.select("doi").distinct(), "doi", "left_semi")
         all_pubs, changed = store.append_table(version, "publications", upsert_publications(None, processed, cats))
         pubs = earlier.unionByName(changed.select("doi", "first_seq")).groupBy("doi").agg(F.min("first_seq").alias("first_seq"))
         is_author, author_delta = store.append_table(

@@ -115,12 +115,11 @@ class GraphStore:
             return empty_graph(self.spark)
         return Graph(**{t: self.read_table(t, version) for t in GRAPH_TABLES})
 
-    def first_seqs(self) -> DataFrame:
-        """(doi, first_seq) of all stored changes to publications; a DOI's smallest one counts."""
+    def publication_changes(self) -> DataFrame:
+        """All stored changes to publications, several rows for a DOI that was merged again."""
         paths = [f"{self.root}/{folder}" for folder in self.manifest().get("publications", [])]
         schema = GRAPH_TABLES["publications"]
-        changes = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-        return changes.select("doi", "first_seq")
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def _write_folder(self, version: int, table: str, df: DataFrame, suffix: str) -> str:
         """Write into a new folder of its own; a failed attempt's folder is simply never named."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubgraph.operators import analytics, audit, disambiguation, learning, links, network, similarity
+from pubgraph.operators import analytics, audit, disambiguation, export, learning, links, network, related, repairs, similarity, suggestions
 from pubgraph.operators.changes import PublicationLog, cleaned_with_delivery
 from pubgraph.operators.changes import graph_changes as changes_by_delivery
+from pubgraph.operators.clean import clean_publications as cleaned
 from pubgraph.operators.clean import authors_and_submitter, comment_counts, normalized_titles
 from pubgraph.operators.graph import Graph
 from pubgraph.operators.graph import clear_graph as empty_tables
@@ -168,6 +169,13 @@ def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_graph(spark, data_dir).publications
 
 
+def load_json_lines(spark: SparkSession, path: str, categories: DataFrame) -> DataFrame:
+    """Load plain JSON Lines files, in file and line order, into a new stored graph; publications."""
+    records = cleaned(record_io.read_publications(spark, path))
+    store = GraphStore(spark, outputs.new_folder(spark, "graph"))
+    return load_into_store(store, records, categories).publications.drop("first_seq", "seq")
+
+
 def graph_is_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_graph(spark, data_dir).is_in
 
@@ -252,9 +260,63 @@ def publication_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.history()
 
 
+def recover_missing_dois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all records after giving those without a DOI the one of the same paper; publications."""
+    completed = cut_lineage(repairs.with_recovered_dois(inputs.paper_records(spark, data_dir)))
+    store = GraphStore(spark, work_dir(spark, "graph"))
+    publications = load_into_store(store, cleaned(completed), inputs.categories(spark, data_dir)).publications
+    counts = completed.groupBy("doi").agg(F.count_if("recovered").alias("recovered"))
+    return publications.join(counts, "doi")
+
+
+def merge_doi_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publications with all spellings of their DOI united, and how many people and categories they have."""
+    graph, spellings = repairs.unite_doi_spellings(stored_graph(spark, data_dir))
+    authors = graph.is_author.groupBy("doi").agg(F.count(F.lit(1)).alias("authors"))
+    codes = graph.is_in.groupBy("doi").agg(F.count(F.lit(1)).alias("categories"))
+    united = graph.publications.join(spellings, "doi").join(authors, "doi", "left").join(codes, "doi", "left")
+    return united.select("doi", "spellings", "title", "update_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("authors", "categories")])
+
+
+def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the graph and take the largest delivery back out of it; publications."""
+    raw = inputs.paper_records(spark, data_dir)
+    largest = raw.groupBy("staged_file", "staged_at").count().orderBy(F.desc("count"), "staged_at", "staged_file").limit(1)
+    its_rows = [F.col(name).eqNullSafe(F.lit(value)) for name, value in largest.drop("count").first().asDict().items()]
+    faulty = its_rows[0] & its_rows[1]
+    store = GraphStore(spark, work_dir(spark, "graph"))
+    load_into_store(store, cleaned(raw), inputs.categories(spark, data_dir))
+    return repairs.retract(store, cleaned(raw.filter(faulty)), cleaned(raw.filter(~faulty))).publications
+
+
+def export_property_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lasting graph as files for a property-graph database; what the files hold."""
+    stored_graph(spark, data_dir)
+    later = spark.newSession()  # knows the graph by its name alone
+    folder = outputs.new_folder(spark, "export")
+    export.write_property_graph(GraphStore(later, outputs.current(later, graph_name(data_dir))["path"]).read(), folder)
+    outputs.publish(spark, f"export of {data_dir}", folder)
+    return export.read_property_graph(spark, folder)
+
+
 # ---------------------------------------------------------------- analytics
 
 
+def lookup_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons with the nearest spelling for lookups that match nobody."""
+    return suggestions.lookup_suggestions(stored_graph(spark, data_dir).persons, inputs.author_lookups(spark, data_dir))
+
+
+def related_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five other publications with a like title and abstract for each publication."""
+    texts = stored_graph(spark, data_dir).publications.select("doi", "seq").join(inputs.paper_records(spark, data_dir).select("seq", "title", "abstract"), "seq")
+    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
+    texts = cut_lineage(texts.select(F.col("seq").alias("id"), "doi", text.alias("text")))
+    found = related.most_alike(texts)
+    dois = texts.select(F.col("id").alias("other"), F.col("doi").alias("related_doi"))
+    return found.join(texts.select("id", "doi"), "id").join(dois, "other").select("doi", "rank", "related_doi", "similarity")
+
+
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_authors(stored_graph(spark, data_dir))
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pubgraph.schemas import PROCESSED_COLUMNS, PROCESSED_RECORD, RAW_RECORD
@@ -20,22 +19,30 @@ def read_paper_records(spark: SparkSession, path: str) -> DataFrame:
 HYPHENATED_FIELDS = {"report-no": "report_no", "journal-ref": "journal_ref"}
 
 
-def read_publications(spark: SparkSession, path: str) -> DataFrame:
+def read_publications(spark: SparkSession, path: str | list[str], after: int = 0) -> DataFrame:
     """Raw JSON Lines files with the raw record columns.
 
     ``report-no`` and ``journal-ref`` are accepted for ``report_no`` and ``journal_ref``.
-    A broken line gives no record. Lines that state no ``seq`` are numbered in load order:
-    by file name, then by their place in the file.
+    Each field is read by itself: one that has another type than expected is null, and the
+    others keep their values. A line that is not JSON gives no record. Lines that state no
+    ``seq`` are numbered from ``after`` + 1 in load order: by file name, then by their place
+    in the file.
     """
-    schema = StructType([*RAW_RECORD.fields, *[StructField(name, StringType()) for name in (*HYPHENATED_FIELDS, "_broken")]])
-    df = spark.read.schema(schema).option("columnNameOfCorruptRecord", "_broken").json(path)
+    line = F.try_parse_json("value")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    df = cut_lineage(df.withColumn("_place", place)).filter(F.col("_broken").isNull())
+    df = spark.read.text(path).select(line.alias("_line"), place.alias("_place")).filter(F.col("_line").isNotNull())
+    spelled = {plain: hyphenated for hyphenated, plain in HYPHENATED_FIELDS.items()}
+
+    def field(name: str, kind: str) -> Column:
+        values = [F.try_variant_get("_line", f'$["{key}"]', kind) for key in (name, spelled.get(name)) if key]
+        return F.coalesce(*values)
+
+    types = {f.name: f.dataType.simpleString() for f in RAW_RECORD.fields}
+    fields = {name: F.try_to_timestamp(field(name, "string")) if kind == "timestamp" else field(name, kind) for name, kind in types.items()}
+    df = cut_lineage(df.select(*[value.alias(name) for name, value in fields.items()], "_place"))
     if not df.filter(F.col("seq").isNull()).isEmpty():
-        df = rank_by_key(df.drop("seq"), "_place", "seq")
-    for hyphenated, plain in HYPHENATED_FIELDS.items():
-        df = df.withColumn(plain, F.coalesce(F.col(plain), F.col(f"`{hyphenated}`")))
-    return df.select(*[f.name for f in RAW_RECORD.fields])
+        df = rank_by_key(df.drop("seq"), "_place", "seq").withColumn("seq", F.col("seq") + F.lit(after))
+    return df.select(*types)
 
 
 def write_processed(df: DataFrame, path: str, single_file: bool = False) -> None:

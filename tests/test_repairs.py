@@ -34,6 +34,14 @@ def test_files_without_a_load_order(spark, tmp_path):
     assert [tuple(row) for row in rows] == [(1, "first", None), (2, "second", "R1"), (3, "other", None), (4, "third", "R2")]
 
 
+def test_an_odd_value_costs_one_field_only(spark, tmp_path):
+    odd = [{"versions": [{"version": "v1"}]}, {"versions": "v1"}, {"versions": ["v1", "v2"]}, {"comments": {"a": 1}}, {"update_date": 2020}, {"authors_parsed": "Doe"}]
+    rows = _records(spark, tmp_path, "odd", ["".join(_line(f"d{i}", f"t{i}", **more) for i, more in enumerate(odd)) + "not json\n"])
+    found = {row["doi"]: row for row in rows.collect()}
+    assert [found[f"d{i}"]["title"] for i in range(len(odd))] == [f"t{i}" for i in range(len(odd))] and len(found) == len(odd)
+    assert found["d5"]["authors_parsed"] is None and found["d4"]["authors_parsed"] == [["Doe", "Jo", ""]]
+
+
 def test_no_batch_of_another_source_is_lost(spark, tmp_path):
     categories = spark.createDataFrame([("x.Y", "Name")], "code string, name string")
     store = GraphStore(spark, work_dir(spark, "sources"))
