@@ -51,15 +51,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 @with_every_doc_id
 def drop_lines_of_others(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller doc_id holds; every document stays."""
-    lines = drop_repeated_lines(docs)
-    changed = {"text": F.col("lines.text"), "n_chars": F.length("lines.text").cast("bigint")}
+    lines = drop_repeated_lines(docs, result="_kept")
+    changed = {"text": F.col("_kept.text"), "n_chars": F.length("_kept.text").cast("bigint")}
     return lines.select(*[changed.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])
 
 
 @with_every_doc_id
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
-    return docs.join(near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest doc_id of each class of near duplicates.
+
+    Of rows that repeat this doc_id, one stays.
+    """
+    chosen = cut_lineage(near_duplicates(docs).filter("doc_id = class_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
+    repeated = docs.join(chosen.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(chosen.filter("rows = 1"), "doc_id", "left_semi").unionByName(repeated)
 
 
 @with_every_doc_id

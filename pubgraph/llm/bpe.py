@@ -6,15 +6,18 @@ merging their joined bytes gives back these two tokens, and a cut in which all n
 may stand side by side is the one that the merges make. So each position has one token that
 ends there in the cut of what was read so far. The transducer tells it after every byte. Its
 state is the set of tokens that may be under way, each with the token before it, which looks
-ahead by the longest token at most. States and transitions are worked out when a text first
-needs them, and kept. At the end of the piece, the last token leads back to the one before.
+ahead by the longest token at most. At the end of the piece, the last token leads back to the
+one before.
+
+Most pieces are short words. All new ones of some texts go through the transducer together, a
+byte at a time. A long piece goes alone, by states and transitions that are worked out when it
+first needs them, and kept. Which tokens may be neighbours is found out once for both.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import hashlib
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -31,6 +34,10 @@ from pubgraph.llm.memo import Memo, small_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+NO_TOKEN = 0x7FFFFFFF
+LONGEST_TOGETHER = 64  # bytes
+
+
 def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -50,6 +57,8 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.token_lengths = np.zeros(max(self.lengths) + 1, np.int64)
+        self.token_lengths[list(self.lengths)] = list(self.lengths.values())
         self._build_trie()
         self.halves = Memo(self._merge_to_two, len(ranks))
         self.left_of_border = Memo(lambda token: self._grow(token, -1), len(ranks))
@@ -59,21 +68,24 @@ class Transducer:
 
     def _build_trie(self) -> None:
         """The tokens by their bytes: node 0 is the start, ``complete`` has the id that ends at a node."""
-        self.longer: list[dict[int, int]] = [{}]
-        self.complete: list[int | None] = [None]
+        self.longer: dict[int, int] = {}
+        complete = [NO_TOKEN]
         for token, rank in self.ranks.items():
             node = 0
             for byte in token:
-                if byte not in self.longer[node]:
-                    self.longer[node][byte] = len(self.longer)
-                    self.longer.append({})
-                    self.complete.append(None)
-                node = self.longer[node][byte]
-            self.complete[node] = rank
+                grown = self.longer.setdefault(node << 8 | byte, len(complete))
+                if grown == len(complete):
+                    complete.append(NO_TOKEN)
+                node = grown
+            complete[node] = rank
+        self.complete = np.array(complete)
+        steps = np.fromiter(self.longer.items(), np.dtype("i8, i8"), len(self.longer))
+        steps.sort()
+        self.steps, self.targets = (np.ascontiguousarray(steps[name]) for name in steps.dtype.names)
 
     def _reset(self) -> None:
         self.adjacent.trim()
-        start = ((0,), (None,))  # the nodes of the tokens under way, and the token before each
+        start = ((0,), (NO_TOKEN,))  # the nodes of the tokens under way, and the token before each
         self.states = [start]
         self.numbers = {start: 0}
         self.transitions: dict[int, tuple[int, int]] = {}
@@ -102,14 +114,14 @@ class Transducer:
             rank = self.ranks[token]
             token = self.halves[token][side]
 
-    def _may_be_adjacent(self, pair: tuple[int | None, int]) -> bool:
-        """Whether no merge crosses the border before both tokens are complete."""
-        after = self.tokens[pair[1]]
+    def _may_be_adjacent(self, pair: int) -> bool:
+        """Whether no merge crosses the border before both tokens, the first one in the upper 32 bits, are complete."""
+        before, after = pair >> 32, self.tokens[pair & 0xFFFFFFFF]
         if len(self.halves[after]) > 2:
             return False  # no merges lead to this token
-        if pair[0] is None:
+        if before == NO_TOKEN:
             return True
-        before = self.tokens[pair[0]]
+        before = self.tokens[before]
         left, right = self.left_of_border[before], self.right_of_border[after]
         i = j = 0
         while True:
@@ -128,14 +140,13 @@ class Transducer:
         """The next state, and the token that ends with this byte."""
         nodes, tokens_before = [], []
         for node, before in zip(*self.states[state]):
-            grown = self.longer[node].get(byte)
+            grown = self.longer.get(node << 8 | byte)
             if grown is None:
                 continue
-            if self.longer[grown]:
-                nodes.append(grown)
-                tokens_before.append(before)
-            token = self.complete[grown]
-            if token is not None and self.adjacent[before, token]:
+            nodes.append(grown)
+            tokens_before.append(before)
+            token = int(self.complete[grown])
+            if token != NO_TOKEN and self.adjacent[before << 32 | token]:
                 ending = token
         target = (*nodes, 0), (*tokens_before, ending)
         number = self.numbers.setdefault(target, len(self.states))
@@ -160,27 +171,101 @@ class Transducer:
         return ids[::-1]
 
 
+    def encode_together(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as 32-bit numbers; the pieces are short and not empty."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(-lengths, kind="stable")  # those still under way are always the first ones
+        lengths = lengths[order]
+        longest = int(lengths.max(initial=0))
+        text = np.frombuffer(b"".join(pieces[i].ljust(longest, b"\0") for i in order.tolist()), np.uint8).reshape(len(pieces), longest)
+        endings = np.zeros((longest, len(pieces)), np.int64)
+        piece, node, before = np.arange(len(pieces)), np.zeros(len(pieces), np.int64), np.full(len(pieces), NO_TOKEN)
+        for at in range(longest):
+            step = node << 8 | text[piece, at]
+            found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            goes_on = self.steps[found] == step
+            piece, node, before = piece[goes_on], self.targets[found[goes_on]], before[goes_on]
+            token = self.complete[node]
+            complete = np.flatnonzero(token != NO_TOKEN)
+            pairs, place = np.unique(before[complete] << 32 | token[complete], return_inverse=True)
+            adjacent = np.fromiter(map(self.adjacent.__getitem__, pairs.tolist()), bool, len(pairs))
+            ends = complete[adjacent[place]]
+            endings[at, piece[ends]] = token[ends]
+            under_way = int(np.searchsorted(-lengths, -(at + 1)))
+            stays = piece < under_way
+            start = np.arange(under_way)
+            piece = np.concatenate([piece[stays], start])
+            node = np.concatenate([node[stays], np.zeros(under_way, np.int64)])
+            before = np.concatenate([before[stays], endings[at, :under_way]])
+        self.adjacent.trim()
+
+        back, of_piece, left = [], np.arange(len(pieces)), lengths
+        while len(of_piece):
+            ids = endings[left - 1, of_piece]
+            back.append((of_piece, ids))
+            left = left - self.token_lengths[ids]
+            of_piece, left = of_piece[left > 0], left[left > 0]
+        counts = np.zeros(len(pieces), np.int64)
+        for of_piece, _ in back:
+            counts[of_piece] += 1
+        flat, ends = np.empty(counts.sum(), "<i4"), counts.cumsum()
+        for steps_back, (of_piece, ids) in enumerate(back, 1):
+            flat[ends[of_piece] - steps_back] = ids
+        encoded: list[bytes] = [b""] * len(pieces)
+        packed = flat.tobytes()
+        for i, start, end in zip(order.tolist(), (4 * (ends - counts)).tolist(), (4 * ends).tolist()):
+            encoded[i] = packed[start:end]
+        return encoded
+
+
+class Pieces:
+    """The ids of pieces that were met lately, as 32-bit numbers."""
+
+    def __init__(self, transducer: Transducer, limit: int = 100_000):
+        self.transducer, self.limit = transducer, limit
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids_of(self, pieces: set[str]) -> dict[str, bytes]:
+        found, new = {}, []
+        for piece in pieces:
+            ids = self.recent.get(piece) or self.older.get(piece)
+            if ids is None:
+                new.append(piece)
+            else:
+                found[piece] = ids
+        raw = [piece.encode() for piece in new]
+        short = [i for i, piece in enumerate(raw) if len(piece) <= LONGEST_TOGETHER]
+        found.update(zip([new[i] for i in short], self.transducer.encode_together([raw[i] for i in short])))
+        for piece, long in zip(new, raw):
+            if len(long) > LONGEST_TOGETHER:
+                found[piece] = np.array(self.transducer.encode(long), "<i4").tobytes()
+        if len(self.recent) > self.limit:
+            self.older, self.recent = self.recent, {}
+        self.recent.update(found)
+        return found
+
+
 class Tokenizer:
     """The ranks on every executor: one broadcast, bounded by the size of the vocabulary."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN):
         self.ranks = spark.sparkContext.broadcast(ranks)
         self.split_pattern = split_pattern
-        self.name = hashlib.sha256(repr((sorted(ranks.items()), split_pattern)).encode()).hexdigest()
 
     def encode(self, text: Column) -> Column:
         """The token ids of each whole text; null and empty texts have none."""
-        ranks, name, pattern = self.ranks, self.name, self.split_pattern
+        ranks, pattern = self.ranks, self.split_pattern
 
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, pieces = _encoder(name, lambda: ranks.value, pattern)
+            # Built for each task and freed with it: an idle worker holds no memory.
+            split, pieces = regex.compile(pattern).findall, Pieces(Transducer(ranks.value))
             for texts in small_batches(batches):
-                rows, ends = [], [0]
-                for text in texts.to_pylist():
-                    rows.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(text or ""))), np.int32))
-                    ends.append(ends[-1] + len(rows[-1]))
-                    pieces.trim()
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+                rows = [split(text or "") for text in texts.to_pylist()]
+                ids = pieces.ids_of(set(chain.from_iterable(rows)))
+                rows = [b"".join(map(ids.__getitem__, row)) for row in rows]
+                ends = np.cumsum([0, *map(len, rows)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
         return _iterator_udf(ids_of, "array<int>")(text)
 
@@ -208,15 +293,3 @@ class Tokenizer:
 def _iterator_udf(function, returned: str):
     function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(function, returned)
-
-
-_encoders: dict = {}
-
-
-def _encoder(name: str, ranks, pattern: str):
-    """One automaton and memo a Python worker, kept from task to task."""
-    if name not in _encoders:
-        transducer = Transducer(ranks())
-        _encoders.clear()
-        _encoders[name] = regex.compile(pattern).findall, Memo(lambda piece: transducer.encode(piece.encode()), 100_000)
-    return _encoders[name]

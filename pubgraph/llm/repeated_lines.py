@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubgraph.llm.memo import small_batches
 from pubgraph.session import cut_lineage
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
@@ -43,7 +44,7 @@ def line_hashes(text: Column, least_chars: int) -> Column:
     """The distinct keys of a text as two 64-bit numbers each."""
 
     def hashes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_batches(batches):
             found = [list({_hash(line, least_chars) for line in (text or b"").split(b"\n")} - {b""}) for text in texts.cast(pa.binary()).to_pylist()]
             pairs = _as_pairs([key for keys in found for key in keys])
             ends = np.cumsum([0, *map(len, found)])
@@ -160,7 +161,7 @@ def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, lines_p
 
 def _keep_lines(least_chars: int):
     def kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, repeated in batches:
+        for texts, repeated in (few for sides in batches for few in zip(*(small_batches([side]) for side in sides))):
             rows = []
             for text, hashes in zip(texts.cast(pa.binary()).to_pylist(), repeated.to_pylist()):
                 lines = (text or b"").split(b"\n")
@@ -178,8 +179,10 @@ def _keep_lines(least_chars: int):
     return F.arrow_udf(kept, "struct<text: string, n_lines: bigint, n_dropped: bigint>")
 
 
-def drop_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
-    """The documents, with a column ``lines``: (text, n_lines, n_dropped) of each.
+def drop_repeated_lines(
+    documents: DataFrame, least_chars: int = LEAST_CHARS, lines_per_shard: int = LINES_PER_SHARD, result: str = "lines"
+) -> DataFrame:
+    """The documents, with a column ``result``: (text, n_lines, n_dropped) of each.
 
     Lines whose key has at least ``least_chars`` characters and stands in several documents
     are dropped everywhere but in the smallest doc_id that holds it. Null and empty texts
@@ -188,4 +191,4 @@ def drop_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, li
     found = repeated_lines(documents, least_chars, lines_per_shard).withColumnRenamed("doc_id", "_doc_id")
     joined = documents.join(found, documents["doc_id"] == found["_doc_id"], "left")
     lines = _keep_lines(least_chars)(documents["text"], found["repeated"])
-    return joined.select(*[documents[name] for name in documents.columns if name != "lines"], lines.alias("lines"))
+    return joined.select(*[documents[name] for name in documents.columns if name != result], lines.alias(result))
