@@ -22,6 +22,7 @@ from pubgraph.session import cut_lineage
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+TEXTS_A_BATCH = 1_000
 
 
 def with_every_doc_id(stage: Stage) -> Stage:
@@ -39,6 +40,22 @@ def with_every_doc_id(stage: Stage) -> Stage:
     return numbered
 
 
+def with_small_batches(stage: Stage) -> Stage:
+    """``stage``, exchanging few texts at a time with Python tasks.
+
+    Batches are counted in rows, and the default of 10,000 whole texts takes much memory on
+    both sides. The setting stays, because results are computed after the stage returns.
+    """
+
+    @wraps(stage)
+    def small(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_A_BATCH)
+        return stage(spark, docs, data_dir)
+
+    return small
+
+
+@with_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep texts in which one of the languages named in ``lang`` stands out.
 
@@ -48,6 +65,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.filter((found["lang"] != languages.UNDETERMINED) & (found["score"] > 0.5))
 
 
+@with_small_batches
 @with_every_doc_id
 def drop_lines_of_others(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller doc_id holds; every document stays."""
@@ -56,6 +74,7 @@ def drop_lines_of_others(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return lines.select(*[changed.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])
 
 
+@with_small_batches
 @with_every_doc_id
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of near duplicates.
@@ -76,12 +95,12 @@ def take_source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return repeated.select(*[docs[name] for name in docs.columns], one_each).drop("_copy")
 
 
+@with_small_batches
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, source, n_tokens, ids, restored): token ids, and whether they give the text back."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(bpe.default_ranks_path()))
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode(F.col("text")).alias("ids"))
-    restored = tokenizer.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", restored.alias("restored"))
+    encoded = docs.select("doc_id", "source", tokenizer.encode_and_restore(F.col("text")).alias("found"))
+    return encoded.select("doc_id", "source", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.restored")
 
 
 STAGES = [

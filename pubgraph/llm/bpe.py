@@ -36,6 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NO_TOKEN = 0x7FFFFFFF
 LONGEST_TOGETHER = 64  # bytes
+TOKENS_AT_ONCE = 65_536
 
 
 def default_ranks_path() -> str:
@@ -255,6 +256,29 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of each whole text; null and empty texts have none."""
+        return _iterator_udf(self._encoded(), "array<int>")(text)
+
+    def encode_and_restore(self, text: Column) -> Column:
+        """(ids, restored): the token ids, and whether decoding them gives the text back (null: empty)."""
+        encoded, ranks = self._encoded(), self.ranks
+
+        def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            token = {rank: token for token, rank in ranks.value.items()}.__getitem__
+            few = []
+
+            def noted() -> Iterator[pa.Array]:
+                for texts in small_batches(batches):
+                    few.append(texts)
+                    yield texts
+
+            for ids in encoded(noted()):
+                texts = few.pop().to_pylist()
+                restored = [_decoded(_ids(row), token) == (text or "") for row, text in zip(ids, texts)]
+                yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+        return _iterator_udf(checked, "struct<ids: array<int>, restored: boolean>")(text)
+
+    def _encoded(self):
         ranks, pattern = self.ranks, self.split_pattern
 
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -267,9 +291,9 @@ class Tokenizer:
                 ends = np.cumsum([0, *map(len, rows)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
-        return _iterator_udf(ids_of, "array<int>")(text)
+        return ids_of
 
-    def decode(self, ids: Column, tokens_at_once: int = 65_536) -> Column:
+    def decode(self, ids: Column, tokens_at_once: int = TOKENS_AT_ONCE) -> Column:
         """The text of each list of ids, decoded as a stream of bytes; null: empty.
 
         A character may be spread over several tokens; bytes that form none become U+FFFD.
@@ -279,17 +303,21 @@ class Tokenizer:
         def texts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = {rank: token for token, rank in ranks.value.items()}.__getitem__
             for batch in small_batches(batches):
-                texts = []
-                for row in batch:
-                    row = np.empty(0, np.int32) if row.values is None else row.values.to_numpy()
-                    utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-                    parts = [utf8.decode(b"".join(map(token, row[i : i + tokens_at_once].tolist()))) for i in range(0, len(row), tokens_at_once)]
-                    texts.append("".join([*parts, utf8.decode(b"", True)]))
-                yield pa.array(texts, pa.string())
+                yield pa.array([_decoded(_ids(row), token, tokens_at_once) for row in batch], pa.string())
 
         return _iterator_udf(texts_of, "string")(ids)
 
 
+def _ids(row: pa.ListScalar) -> np.ndarray:
+    return np.empty(0, np.int32) if row.values is None else row.values.to_numpy()
+
+
+def _decoded(ids: np.ndarray, token, tokens_at_once: int = TOKENS_AT_ONCE) -> str:
+    utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+    parts = [utf8.decode(b"".join(map(token, ids[i : i + tokens_at_once].tolist()))) for i in range(0, len(ids), tokens_at_once)]
+    return "".join([*parts, utf8.decode(b"", True)])
+
+
 def _iterator_udf(function, returned: str):
     function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(function, returned)
