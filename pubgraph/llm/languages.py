@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubgraph.llm.memo import small_batches
+from pubgraph.llm.memo import drawn, small_batches
 from pubgraph.session import cut_lineage
 
 UNDETERMINED = "und"
@@ -87,17 +87,17 @@ def train(documents: DataFrame, texts_per_language: int = 20_000, smoothing: flo
     """Learn from the columns ``text`` and ``lang``, rows with a null in either left out.
 
     All texts of a language take part, or about ``texts_per_language``, drawn by a hash of
-    the text, if it has more; so a rare language is learned beside any number of others. The
+    doc_id and text, if it has more; so a rare language is learned beside any number of others. The
     model holds a few numbers for each language and 3-gram bucket; only these and the sizes
     of the languages reach the driver.
     """
-    labelled = documents.select("text", "lang").dropna()
+    labelled = documents.select("text", "lang", *[name for name in documents.columns if name == "doc_id"]).dropna(subset=["text", "lang"])
     large = labelled.groupBy("lang").count().filter(F.col("count") > texts_per_language).collect()
     if large:
         shares = F.create_map(*[F.lit(x) for row in large for x in (row["lang"], texts_per_language / row["count"])])
         share = F.coalesce(F.try_element_at(shares, F.col("lang")), F.lit(1.0))
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    labelled = cut_lineage(labelled)
+        labelled = labelled.filter(drawn(labelled, share))
+    labelled = cut_lineage(labelled.select("text", "lang"))
     rows = _sum_counts(labelled).collect()
     languages = sorted({row["lang"] for row in rows})
     counts = np.zeros((len(languages), GRAM_BUCKETS))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubgraph.llm.memo import small_batches
+from pubgraph.llm.memo import drawn, small_batches
 from pubgraph.session import cut_lineage
 
 BYTE_CLASSES = {
@@ -113,12 +113,11 @@ def train(
 ) -> QualityModel:
     """Learn from the columns ``text`` and ``good`` (0 or 1); rows without a label are left out.
 
-    About ``most_texts`` rows take part, drawn by a hash of their text.
+    About ``most_texts`` rows take part, drawn by a hash of their doc_id, if there is one, and text.
     """
-    labelled = labelled.select("text", F.col("good").cast("double").alias("good")).dropna(subset=["good"])
+    labelled = labelled.withColumn("good", F.col("good").cast("double")).dropna(subset=["good"])
     share = min(1.0, most_texts / max(1, labelled.select("good").count()))
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    rows = cut_lineage(drawn.select("good", statistics(F.col("text")).alias("values")))
+    rows = cut_lineage(labelled.filter(drawn(labelled, share)).select("good", statistics(F.col("text")).alias("values")))
     good, n = rows.agg(F.sum("good"), F.count("good")).first()
     if not good or good == n:  # nothing to tell apart
         return QualityModel(float(np.log(((good or 0) + 0.5) / (n - (good or 0) + 0.5))), {})

@@ -89,3 +89,11 @@ def test_quality_rules_tell_junk_from_prose(documents, kinds):
     model = quality.train(docs.withColumn("good", F.when(F.col("doc_id") < 60, F.col("text").startswith("Some").cast("int"))))
     scores = docs.select("doc_id", model.score(quality.statistics(F.col("text"))).alias("score")).collect()
     assert all(0 <= row["score"] <= 1 and (row["doc_id"] == 99 or (row["score"] > 0.5) == bool(kinds[row["doc_id"] % len(kinds)])) for row in scores)
+
+
+def test_a_text_that_most_rows_repeat_is_sampled_like_others(documents):
+    rows = [(i, "la la lu", "aa") for i in range(900)] + [(i, "zix zox", "bb") for i in range(900, 1_000)]
+    model = languages.train(documents(*rows), texts_per_language=60)
+    assert model.languages == ["aa", "bb"]
+    good = documents(*rows).withColumn("good", (F.col("lang") == "bb").cast("int"))
+    assert quality.train(good, most_texts=300).weights
