@@ -8,10 +8,13 @@ A text only throws the darts that arrive before its coordinates are expected to
 the work follows the text and the signature added, not multiplied.
 
 Texts that agree in a band of coordinates share a bucket. Copies are grouped first, and one
-of them stands for all. Every text is compared with a central text of its buckets. Where
-that leaves a bucket in several classes, its texts are compared across classes too, so no
-link between classes is lost, while a large group of near copies costs about one comparison
-a text.
+of them stands for all. Every text is compared with a central text of its buckets, which
+settles a large group of near copies with about one comparison a text. Where it leaves a
+bucket in several classes, its texts are compared across classes too, so that no link
+between classes is lost. As most of these texts are a little less alike than asked for,
+short sketches of them are compared first, in blocks of bounded size, and only pairs whose
+sketches are alike enough become rows and have their cells compared. The number of sketches
+compared still grows with the square of a group whose texts nothing links.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ SIMILARITY = 0.8
 BANDS = 32
 ROWS = 6  # a pair of similarity 0.8 misses all 32 bands of 6 once in 17,000 times
 CELLS_AT_ONCE = 65_536
+SKETCH_BITS = 2_048
+BLOCK = 1_024  # texts of a bucket whose sketches meet those of as many others in one task
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,6 +138,61 @@ def all_cells(text: Column, n: int) -> Column:
     return F.arrow_udf(listed, "array<bigint>")(text)
 
 
+def sketch(cells: np.ndarray) -> bytes:
+    """One bit for each of ``SKETCH_BITS`` coordinates of a longer signature.
+
+    Two texts agree in a bit if they agree in the coordinate, and else half of the time.
+    """
+    arrivals = dart_signature(cells, SKETCH_BITS).view(np.uint64)
+    return np.packbits((_mix(arrivals + _STEP) & np.uint64(1)).astype(bool)).tobytes()
+
+
+def sketches(cells: Column) -> Column:
+    def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in small_batches(batches):
+            yield pa.array([sketch(cells.values.to_numpy().view(np.uint64)) for cells in lists], pa.binary())
+
+    sketched.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(sketched, "binary")(cells)
+
+
+def differing_bits(similarity: float) -> int:
+    """In how many bits sketches of texts so similar differ at most, but for one pair in 30,000."""
+    share = (1 - similarity) / 2
+    return int(SKETCH_BITS * share + 4 * (SKETCH_BITS * share * (1 - share)) ** 0.5)
+
+
+def _alike_across(placed: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (src, dst) of a bucket, in different classes, whose sketches are alike.
+
+    One of the two is apart from the centre of the bucket. Each block of such texts meets
+    each block of the bucket's texts in a group of its own.
+    """
+    apart = F.col("id_class") != F.col("centre_class")
+    placed = placed.join(placed.filter(apart).select("bucket").distinct(), "bucket", "left_semi").filter("id <> centre")
+    drawn = cells.join(placed.select("id").distinct(), "id", "left_semi").select("id", sketches(F.col("cells")).alias("sketch"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own, every = F.pmod(F.xxhash64("id"), blocks), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+    placed = placed.join(cut_lineage(drawn), "id")
+    told = ["bucket", "id", "id_class", "sketch"]
+    asking = placed.filter(apart).select(*told, F.lit(True).alias("asks"), own.alias("block"), every.alias("other"))
+    asked = placed.select(*told, F.lit(False).alias("asks"), every.alias("block"), own.alias("other"))
+    most = differing_bits(similarity)
+
+    def compared(group: pa.Table) -> pa.Table:
+        ids, classes, asks = (group[name].to_numpy() for name in ("id", "id_class", "asks"))
+        bits = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        others, found = np.flatnonzero(~asks), [np.empty((2, 0), np.int64)]
+        for at in np.flatnonzero(asks):
+            near = others[classes[others] != classes[at]]
+            near = ids[near[np.bitwise_count(bits[near] ^ bits[at]).sum(axis=1) <= most]]
+            found.append(np.stack([np.maximum(near, ids[at]), np.minimum(near, ids[at])]))
+        return pa.table(dict(zip(("src", "dst"), np.concatenate(found, axis=1))))
+
+    pairs = asking.unionByName(asked).groupBy("bucket", "block", "other").applyInArrow(compared, "src bigint, dst bigint")
+    return cut_lineage(pairs.distinct())
+
+
 def _links(pairs: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
     """The pairs (src, dst) whose texts are at least so similar."""
     left = cells.select(F.col("id").alias("src"), F.col("cells").alias("left"))
@@ -197,11 +257,9 @@ def near_duplicates(
     # Then, where a bucket is still in several classes, its texts with its centre ...
     open_members = _classified(members, links, "id", "centre").filter("id_class <> centre_class")
     links = cut_lineage(links.unionByName(_links(_pairs(open_members, "id", "centre"), cells, similarity)))
-    # ... and at last the texts that are apart from the centre with all others of the bucket.
+    # ... and at last the texts that are apart from the centre with the others of the bucket.
     placed = cut_lineage(_classified(members.filter("n > 2"), links, "id", "centre"))
-    apart = placed.filter("id_class <> centre_class").select("bucket", "id", "id_class")
-    others = placed.filter("id <> centre").select("bucket", F.col("id").alias("other"), F.col("id_class").alias("other_class"))
-    across = _pairs(apart.join(others, "bucket").filter("id_class <> other_class"), "id", "other")
+    across = _alike_across(placed, cells, similarity)
     labels = component_labels(links.unionByName(_links(across, cells, similarity)))
 
     labels = labels.select(F.col("id").alias("copy_of"), "rep")

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from pubgraph.llm import near_duplicates as near
 from pubgraph.llm.exact_duplicates import exact_duplicates
 from pubgraph.llm.near_duplicates import _word_hashes, dart_signature, near_duplicates, word_cells
 from tests.llm.conftest import rows_by_id
@@ -42,6 +43,17 @@ def test_signatures_agree_as_often_as_bags_are_alike():
     assert len(np.unique(word_cells(["x"] * 12, hashes, 5))) == 8  # each occurrence is a cell
 
 
+def _classes(texts):
+    """The smallest position in the class of each text, from comparing all pairs."""
+    hashes = _word_hashes()
+    cells = [set(word_cells((text or "").lower().split(), hashes, 5).tolist()) for text in texts]
+    rep = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if cells[i] == cells[j] or len(cells[i] & cells[j]) >= 0.8 * len(cells[i] | cells[j]):
+            rep = [min(rep[i], rep[j]) if x in (rep[i], rep[j]) else x for x in rep]
+    return rep
+
+
 def test_classes_are_those_of_all_pairs(documents):
     rng = random.Random(5)
     vocabulary = [f"word{i}" for i in range(3_000)]
@@ -55,14 +67,27 @@ def test_classes_are_those_of_all_pairs(documents):
                 near[at] = rng.choice(vocabulary)
             texts.append(" ".join(near))
     texts += ["same line again and again " * n for n in (20, 21, 40)]
-    hashes = _word_hashes()
-    cells = [set(word_cells((text or "").lower().split(), hashes, 5).tolist()) for text in texts]
-    rep = list(range(len(texts)))
-    for i, j in combinations(range(len(texts)), 2):
-        if cells[i] == cells[j] or len(cells[i] & cells[j]) >= 0.8 * len(cells[i] | cells[j]):
-            rep = [min(rep[i], rep[j]) if x in (rep[i], rep[j]) else x for x in rep]
     found = rows_by_id(near_duplicates(documents(*enumerate(texts))))
-    assert [found[i]["class_id"] for i in range(len(texts))] == rep
+    assert [found[i]["class_id"] for i in range(len(texts))] == _classes(texts)
+
+
+def test_texts_just_too_different_are_compared_in_blocks(documents, monkeypatch):
+    rng = random.Random(8)
+    vocabulary = [f"word{i}" for i in range(3_000)]
+    first = rng.choices(vocabulary, k=200)
+    texts = []
+    for _ in range(60):  # each is about 0.7 like the others, and a few have a closer relative
+        text = list(rng.choice(texts).split() if len(texts) > 50 else first)
+        for at in rng.sample(range(200), 3 if len(texts) > 50 else 4):
+            text[at] = rng.choice(vocabulary)
+        texts.append(" ".join(text))
+    compared, links = [], near._links
+    monkeypatch.setattr(near, "BLOCK", 7)
+    monkeypatch.setattr(near, "_links", lambda pairs, *args: compared.append(pairs.count()) or links(pairs, *args))
+    found = rows_by_id(near_duplicates(documents(*enumerate(texts))))
+    expected = _classes(texts)
+    assert [found[i]["class_id"] for i in range(len(texts))] == expected
+    assert 1 < len(set(expected)) < 60 and sum(compared) < 600  # of 1,770 pairs
 
 
 def test_near_duplicates_of_nothing_and_of_repeated_rows(documents):
