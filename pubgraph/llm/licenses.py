@@ -52,8 +52,8 @@ class Notice:
         ends = [len(phrase) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [phrase[a:b].encode() for a, b in zip(ends, ends[1:])]
 
-    def search(self, words: bytes) -> Iterator[tuple[int, int, str, int]]:
-        """(start, end, text, errors) of each match in ``words``, once each."""
+    def search(self, words: bytes) -> Iterator[tuple[int, int, int]]:
+        """(start, end, errors) of each match in ``words``, once each and in order."""
         near = set()
         for seed in self.seeds:
             at = words.find(seed)
@@ -64,13 +64,22 @@ class Notice:
         for at in sorted(near):
             # Errors are counted in characters, of which each takes up to four bytes.
             start = max(done, at - 4 * self.reach)
-            window = words[start : at + 4 * self.reach].decode("utf-8", "replace")
+            # A window may cut a character; its bytes are kept one by one, so that positions stay right.
+            window = words[start : at + 4 * self.reach].decode("utf-8", "surrogateescape")
             while match := self.pattern.search(window):
-                before = len(window[: match.start()].encode())
-                yield start + before, start + before + len(match[0].encode()), match[0], sum(match.fuzzy_counts)
-                done = start + before + len(match[0].encode())
+                first = start + len(window[: match.start()].encode("utf-8", "surrogateescape"))
+                done = first + len(match[0].encode("utf-8", "surrogateescape"))
+                yield first, done, sum(match.fuzzy_counts)
                 start, window = done, window[match.end() :]
 
+    def matches(self, words: bytes) -> Iterator[dict]:
+        """Each match with the numbers of its words; ``words`` has a space at both ends."""
+        word, seen = -1, 0
+        for start, end, errors in self.search(words):
+            word, seen = word + words.count(b" ", seen, start), start
+            last = word + words.count(b" ", start, end)
+            yield {"label": self.label, "first_word": word, "last_word": last, "text": words[start:end].decode("utf-8", "replace"), "errors": errors}
+
 
 def _places(words: bytes, phrase: str) -> list[int]:
     """Numbers of the words at which ``phrase`` starts; ``words`` has a space at both ends."""
@@ -105,17 +114,6 @@ def scan_licenses(
                 split = (text or b"").translate(_WORD_BYTES).split()
                 words = b" %b " % b" ".join(split)
                 exact = [(place, label) for phrase, label in exact_phrases.items() for place in _places(words, phrase)]
-                matches = [
-                    {
-                        "label": notice.label,
-                        "first_word": words.count(b" ", 0, start) - 1,
-                        "last_word": words.count(b" ", 0, end) - 1,
-                        "text": match,
-                        "errors": errors,
-                    }
-                    for notice in searches
-                    for start, end, match, errors in notice.search(words)
-                ]
                 rows.append(
                     {
                         "n_words": len(split),
@@ -123,7 +121,7 @@ def scan_licenses(
                         "first_word": min(exact)[0] if exact else None,
                         "last_word": max(exact)[0] if exact else None,
                         "exact_labels": sorted({label for _, label in exact}),
-                        "matches": matches,
+                        "matches": [match for notice in searches for match in notice.matches(words)],
                     }
                 )
             yield pa.array(rows, _FOUND_ARROW)

@@ -27,6 +27,14 @@ def test_a_misspelled_notice_in_front_of_a_correct_one(spark):
     assert [(match["first_word"], match["last_word"], match["errors"]) for match in found["matches"]] == [(0, 2, 1), (5, 7, 0)]
 
 
+def test_words_of_a_notice_behind_characters_of_several_bytes(spark):
+    texts = [f"{'é' * n} {'語 ' * 90}{'x' * (n % 3)}{'語' * n} all rights reservd" for n in range(1, 60)]  # made up for the test
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", scan_licenses(F.col("text")).alias("found"))
+    for text, row in found.collect():
+        last = len(text.split()) - 1
+        assert [(match["first_word"], match["last_word"], match["text"]) for match in row["matches"]] == [(last - 2, last, "all rights reservd")]
+
+
 def test_mix_comes_near_its_targets(documents):
     rng = random.Random(1)
     docs = documents(*[(i, "w " * rng.randint(0, 40), "en", rng.choice("aaaaabc")) for i in range(600)], (600, None, "en", None), (601, "a b", None, None))
