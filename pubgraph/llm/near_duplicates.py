@@ -248,7 +248,9 @@ def near_duplicates(
     signed = cut_lineage(signed.join(copies, "words").select("doc_id", "copy_of", F.when(F.col("doc_id") == F.col("copy_of"), F.col("buckets")).alias("buckets")))
 
     members = _with_centres(signed.select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")))
-    texts = documents.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    # Stored first, so that Spark knows their size, and texts need no shuffle while it is small.
+    grouped = cut_lineage(members.select(F.col("id").alias("doc_id")).distinct())
+    texts = documents.select("doc_id", "text").join(grouped, "doc_id")
     cells = cut_lineage(texts.select(F.col("doc_id").alias("id"), all_cells(F.col("text"), words).alias("cells")))
 
     # First each text with one centre, which unites most classes.
