@@ -8,6 +8,7 @@ from pubgraph.operators.clean import clean_publications
 from pubgraph.operators.loading import load_into_store, merge_into_store
 from pubgraph.operators.store import GraphStore
 from pubgraph.session import work_dir
+from pubgraph.sources import records
 from pubgraph.sources.html_headings import page_headings
 from pubgraph.sources.records import read_publications
 from pubgraph.sources.taxonomy import extract_taxonomy, invalid_taxonomy_files, read_taxonomy_files
@@ -68,3 +69,14 @@ def test_only_one_array_of_objects_is_a_taxonomy_file(spark):
     files = spark.createDataFrame(list(enumerate(bodies)), "file_id bigint, body string").withColumn("saved_at", F.current_timestamp())
     assert [(row["file_id"], row["code"]) for row in read_taxonomy_files(files).collect()] == [(0, "a")]
     assert sorted(row["file_id"] for row in invalid_taxonomy_files(files).collect()) == [1, 2, 3, 5, 6, 7]
+
+
+def test_lines_are_numbered_where_they_stand(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(records, "cut_lineage", lambda df, cut=records.cut_lineage: stored.append(1) or cut(df))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # each file is read in several blocks
+    files = ["".join(_line(f"{name}{i}", f"{name}{i}") + "not json\n" * (i % 3) for i in range(60)) for name in "ab"]
+    rows = _records(spark, tmp_path, "long", files).orderBy("seq").select("seq", "title").collect()
+    assert [tuple(row) for row in rows] == [(60 * n + i + 1, f"{name}{i}") for n, name in enumerate("ab") for i in range(60)]
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(stored) == 1  # records are parsed and stored once, not sorted and stored again
