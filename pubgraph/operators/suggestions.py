@@ -29,6 +29,11 @@ def _cut(length: Column, part: Column, parts: int) -> Column:
     return F.floor(part * length / F.lit(parts)).cast("int")
 
 
+def _tasks(df: DataFrame) -> int:
+    """How many tasks compare spellings: short rows, but much work for each, so they are not sized by bytes."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _within(asked: DataFrame, known: DataFrame, most: int) -> DataFrame:
     """(kind, asked, known, distance): the pairs of spellings at most ``most`` changes apart."""
     parts = most + 1
@@ -45,10 +50,21 @@ def _within(asked: DataFrame, known: DataFrame, most: int) -> DataFrame:
     probes = probes.select("*", F.explode(places).alias("place"), (end - start).alias("size"))
     probes = probes.select("kind", "asked", "length", "part", F.substring("asked", F.col("place") + 1, F.col("size")).alias("segment")).distinct()
 
-    pairs = probes.join(segments, ["kind", "length", "part", "segment"]).select("kind", "asked", "known").distinct()
+    tasks, place = _tasks(known), ["kind", "length", "part", "segment"]
+    pairs = probes.repartition(tasks, *place).join(segments.repartition(tasks, *place).hint("shuffle_hash"), place)
+    pairs = pairs.select("kind", "asked", "known").repartition(tasks, "asked", "known").distinct()
     return pairs.withColumn("distance", F.levenshtein("asked", "known", most)).filter("distance >= 0")
 
 
+def _with_everyone(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """(kind, asked, known, distance) of all pairs of spellings; each task has a share of the known ones."""
+    tasks = _tasks(known)
+    shares = known.withColumn("share", F.pmod(F.xxhash64("known"), F.lit(tasks))).repartition(tasks, "kind", "share")
+    met = asked.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))))
+    pairs = shares.join(met.repartition(tasks, "kind", "share"), ["kind", "share"])
+    return pairs.select("kind", "asked", "known", F.levenshtein("asked", "known").alias("distance"))
+
+
 def lookup_suggestions(persons: DataFrame, lookups: DataFrame, k: int = 3) -> DataFrame:
     """(lookup_id, rank, name, last_name, distance): the ``k`` persons nearest to each unmatched lookup.
 
@@ -71,7 +87,7 @@ def lookup_suggestions(persons: DataFrame, lookups: DataFrame, k: int = 3) -> Da
     nearest = Window.partitionBy("kind", "asked").orderBy("distance", "last_name", "name")
     for most in (*DISTANCES, None):
         if most is None:  # unlike nearly everyone: no segment narrows the search
-            pairs = asked.join(known, "kind").withColumn("distance", F.levenshtein("asked", "known"))
+            pairs = _with_everyone(asked, known)
         else:
             pairs = _within(asked, known, most)
         ranked = pairs.join(spelled, ["kind", "known"]).withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)

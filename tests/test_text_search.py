@@ -4,6 +4,9 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from pubgraph.operators import suggestions
 from pubgraph.operators.related import most_alike
 from pubgraph.operators.suggestions import lookup_suggestions
 
@@ -62,3 +65,12 @@ def test_related_texts_are_nearly_as_alike_as_the_best(spark):
     assert len({(row["id"], row["other"]) for row in found}) == len(found) and {row["id"] for row in found} == set(range(500))
     best = sum(sum(sorted((cosine(a, b) for b in texts if b != a), reverse=True)[:5]) for a in texts)
     assert sum(row["similarity"] for row in found) >= 0.95 * best
+
+
+def test_spellings_are_compared_by_many_tasks(spark):
+    asked = spark.createDataFrame([("full", f"jo do{n}") for n in range(20)], "kind string, asked string")
+    known = spark.createDataFrame([("full", f"jo doe{n}") for n in range(200)], "kind string, known string")
+    found = [suggestions._within(asked, known, 3), suggestions._with_everyone(asked, known)]
+    tasks = [pairs.select("distance", F.spark_partition_id().alias("task")).agg(F.count_distinct("task")).first()[0] for pairs in found]
+    assert min(tasks) > 1
+    assert suggestions._with_everyone(asked, known).count() == 20 * 200
