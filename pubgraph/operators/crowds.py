@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubgraph.operators.pairing import pairs_within
@@ -45,6 +45,19 @@ class Coauthors:
         elsewhere = self.both_ways().filter("common = 0").groupBy("person").agg(F.count(F.lit(1)).alias("n"))
         return on_large.unionByName(elsewhere).groupBy("person").agg(F.sum("n").alias("coauthors"))
 
+    def most_shared(self, k: int) -> DataFrame:
+        """(person, co, shared): candidates that include the ``k`` co-authors with most shared publications, then by name."""
+        def first(rows: DataFrame, group: str, *order) -> DataFrame:
+            # One more than asked for, since a person may be among the first of their own crowd.
+            place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+            return rows.withColumn("_place", place).filter(F.col("_place") <= k + 1).drop("_place")
+
+        named = first(self.members.select(F.col("crowd").alias("other"), F.col("person").alias("co")), "other", "co")
+        around = first(self.met.join(named, "other"), "crowd", F.desc("common"), "co")
+        on_large = self.members.join(around, "crowd").filter("person <> co").select("person", "co", F.col("common").cast("long").alias("shared"))
+        listed = self.both_ways().select("person", "co", (F.col("shared") + F.col("common")).alias("shared"))
+        return listed.unionByName(on_large).groupBy("person", "co").agg(F.max("shared").alias("shared"))
+
 
 def coauthors(authors: DataFrame, large: int = LARGE) -> Coauthors:
     """The co-authors among ``authors``, which has each (doi, person) once."""

@@ -4,12 +4,12 @@ from dataclasses import replace
 
 import pytest
 
-from pubgraph.operators.analytics import author_profiles
+from pubgraph.operators.analytics import author_profiles, top_coauthors_per_author
 from pubgraph.operators.graph import empty_graph
 from pubgraph.plans import inputs
 
 
-@pytest.mark.parametrize("report", [author_profiles])
+@pytest.mark.parametrize("report", [author_profiles, top_coauthors_per_author])
 def test_large_publications_need_no_pairs(spark, small_dir, report):
     g = inputs.graph(spark, small_dir)
     expected = sorted(map(repr, report(g).collect()))
@@ -26,3 +26,9 @@ def test_publication_with_very_many_authors(spark):
     g = replace(empty_graph(spark), is_author=is_author, persons=is_author.select("name", "last_name").distinct())
     counts = {r["name"]: r["coauthors"] for r in author_profiles(g).collect()}
     assert (len(counts), counts["A7"], counts["A8"], counts["New"]) == (n + 1, n, n - 1, 2)
+    top = top_coauthors_per_author(g).filter("name in ('A0', 'A7', 'New')").orderBy("name", "rank").collect()
+    assert [(r["name"], r["co_name"], r["shared"]) for r in top] == [
+        ("A0", "A1", 1), ("A0", "A2", 1), ("A0", "A3", 1),
+        ("A7", "A9", 2), ("A7", "A0", 1), ("A7", "A1", 1),
+        ("New", "A7", 1), ("New", "A9", 1),
+    ]
