@@ -6,10 +6,11 @@ import pytest
 
 from pubgraph.operators.analytics import author_profiles, top_coauthors_per_author
 from pubgraph.operators.graph import empty_graph
+from pubgraph.operators.network import coauthor_cores
 from pubgraph.plans import inputs
 
 
-@pytest.mark.parametrize("report", [author_profiles, top_coauthors_per_author])
+@pytest.mark.parametrize("report", [author_profiles, top_coauthors_per_author, coauthor_cores])
 def test_large_publications_need_no_pairs(spark, small_dir, report):
     g = inputs.graph(spark, small_dir)
     expected = sorted(map(repr, report(g).collect()))
@@ -32,3 +33,5 @@ def test_publication_with_very_many_authors(spark):
         ("A7", "A9", 2), ("A7", "A0", 1), ("A7", "A1", 1),
         ("New", "A7", 1), ("New", "A9", 1),
     ]
+    cores = coauthor_cores(g).groupBy("core").count().collect()
+    assert sorted(map(tuple, cores)) == [(2, 1), (n - 1, n)]
