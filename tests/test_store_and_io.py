@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pubgraph.operators.clean import clean_publications
 from pubgraph.operators.graph import load_graph
-from pubgraph.operators.loading import load_into_store, merge_into_store
+from pubgraph.operators.loading import load_into_store, merge_batch, merge_into_store
 from pubgraph.operators.store import GraphStore
 from pubgraph.sources import records as record_io
 from pubgraph.sources import taxonomy as tax
@@ -172,3 +172,44 @@ def test_merges_append_deltas_and_compact(spark, scratch, golden_inputs):
     store.compact()
     assert all(len(folders) == 1 for folders in store.manifest().values())
     same_graph(GraphStore(spark, scratch).read(), expected)
+
+
+class WatchedStore(GraphStore):
+    """Remembers which stored tables were read."""
+
+    def stored_rows(self, table):
+        self.tables_read.add(table)
+        return super().stored_rows(table)
+
+    def read_table(self, table, version=None):
+        self.tables_read.add(table)
+        return super().read_table(table, version)
+
+
+def test_a_merge_reads_no_stored_edges_or_persons(spark, scratch, golden_inputs):
+    processed, cats = golden_inputs
+    store = WatchedStore(spark, scratch)
+    store.tables_read = set()
+    load_into_store(store, processed.filter(F.col("seq") <= 4), cats)
+    for _ in range(2):
+        merge_batch(store, processed.filter(F.col("seq") > 4))
+    assert store.tables_read == {"categories", "publications"}
+    same_graph(store.read(), load_graph(processed, cats))
+
+
+def test_submitters_who_are_no_author_of_the_record_must_be_known(spark, scratch, golden_inputs):
+    processed, cats = golden_inputs
+    # Made-up submitters, whom no record lists: one is known from an earlier batch, one is not.
+    known = processed.filter("size(authors) > 0").select(F.col("authors")[0].alias("person")).first()["person"]
+    store = GraphStore(spark, scratch)
+    load_into_store(store, processed, cats)
+    code = cats.first()["code"]
+    person = "struct<name: string, last_name: string>"
+    for n, name in enumerate([known["name"], "Nobody"]):
+        made_up = processed.limit(1).select(*[
+            {"seq": F.lit(100 + n).cast("bigint"), "doi": F.lit(f"10.9/{n}"), "categories": F.array(F.lit(code)),
+             "authors": F.array().cast(f"array<{person}>"), "submitter": F.struct(F.lit(name).alias("name"), F.lit(known["last_name"]).alias("last_name")).cast(person)}
+            .get(c, F.col(c)).alias(c) for c in processed.columns
+        ])
+        merge_batch(store, made_up)
+    assert [tuple(row) for row in store.read().submitted.filter("doi like '10.9/%'").collect()] == [(known["name"], known["last_name"], "10.9/0")]
